@@ -18,3 +18,13 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and classes of this package that run inside Python workers
+# (Arrow UDFs, mapInPandas kernels) are pickled by value, so executors can
+# run them without the package installed. Shipping the package with
+# ``--py-files`` works as well.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

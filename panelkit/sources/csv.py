@@ -1,8 +1,10 @@
 """Headed CSV folders that round-trip every value.
 
-Writing keeps leading and trailing spaces, quotes every text value so that an
-empty string stays distinguishable from null, and reads back under a
-declared schema so that season labels and codes stay text.
+Writing keeps leading and trailing spaces and writes null as the unquoted
+marker ``\\N`` (the usual convention of Hive and database bulk loaders) while
+an empty string is written as ``""``; a plain empty field cannot tell the two
+apart on reading. Reading declares the schema so that season labels and
+codes stay text.
 """
 
 from __future__ import annotations
@@ -10,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+NULL_MARKER = "\\N"
+
 _WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quoteAll": "false",
     "escape": '"',
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": '""',
     "encoding": "UTF-8",
     "lineSep": "\n",
@@ -27,7 +31,7 @@ _READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "encoding": "UTF-8",
     "multiLine": "true",
