@@ -24,14 +24,20 @@ STRICT_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # --- raw-line checks ------------------------------------------------------------
 
-def season_mean_per(lines: DataFrame, after: str = "1950-1951") -> DataFrame:
-    """Mean efficiency rating per (league, season) over complete raw lines,
-    before any dedup, blanks read as 0."""
+def usable_lines(lines: DataFrame, after: str = "1950-1951") -> DataFrame:
+    """Raw lines with every column set and a readable rating, seasons after
+    ``after``; adds ``per_value`` with blanks read as 0."""
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in lines.columns])
     per_ok = (F.col("per") == "") | F.col("per").rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$")
     used = lines.filter(complete & per_ok & (F.col("season") > after))
-    value = F.when(F.col("per") == "", F.lit(0.0)).otherwise(parse_number("per"))
-    return used.groupBy("lg", "season").agg(F.avg(value).alias("mean_per"), F.count(F.lit(1)).alias("lines"))
+    return used.withColumn("per_value", F.when(F.col("per") == "", F.lit(0.0)).otherwise(parse_number("per")))
+
+
+def season_mean_per(lines: DataFrame, after: str = "1950-1951") -> DataFrame:
+    """Mean efficiency rating per (league, season) over complete raw lines,
+    before any dedup, blanks read as 0."""
+    return usable_lines(lines, after).groupBy("lg", "season").agg(
+        F.avg("per_value").alias("mean_per"), F.count(F.lit(1)).alias("lines"))
 
 
 def line_reasons(lines: DataFrame) -> DataFrame:
