@@ -10,6 +10,7 @@ their total, unscaled.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +48,14 @@ def auto_cluster(profile: DataFrame, restarts: int = 10, seed: int = 42) -> Data
     """Sweep k per position, take the knee, and label each player.
 
     Reports player_id, cluster, the four reported metrics, pos and the k used.
+    The profile columns are persisted (memory and disk) so the fit and the
+    labelling read one computation of the profile.
     """
+    profile = profile.select("player_id", "pos", *FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     models, curve = kmeans_sweep(profile, restarts=restarts, seed=seed)
     knees = {r["pos"]: r["knee_k"] for r in knee_points(curve, "pos", "k", "sse").collect()}
     chosen = {g: models.centroids[(g, k)] for g, k in knees.items() if (g, k) in models.centroids}
-    labelled = assign_clusters(profile.select("player_id", "pos", *FEATURES), "pos", FEATURES, chosen)
+    labelled = assign_clusters(profile, "pos", FEATURES, chosen)
     k_of = F.create_map(*[F.lit(x) for g, k in knees.items() for x in (g, k)]) if knees else F.create_map()
     return labelled.select("player_id", F.col("cluster").cast("long"), *REPORTED, "pos",
                            k_of[F.col("pos")].cast("int").alias("k"))
@@ -60,7 +64,9 @@ def auto_cluster(profile: DataFrame, restarts: int = 10, seed: int = 42) -> Data
 def cluster_comparison(early: DataFrame, horizon: DataFrame, restarts: int = 10, seed: int = 42) -> DataFrame:
     """Each player's cluster, reported metrics and position in both rounds,
     plus ``current`` (1 for active players whose ten seasons are projected).
-    Players present in only one round drop out."""
+    Players present in only one round drop out. The horizon profile, which
+    carries the forecasts, is persisted so it is computed once."""
+    horizon = horizon.persist(StorageLevel.MEMORY_AND_DISK)
     five = auto_cluster(early, restarts, seed).drop("k")
     ten = auto_cluster(horizon, restarts, seed).drop("k")
     current = horizon.select("player_id", "current")
