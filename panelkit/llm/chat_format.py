@@ -21,7 +21,7 @@ TURN_TEMPLATE = "<|{role}|>\n{text}\n<|end|>\n"
 
 def _blocked(turns: DataFrame) -> DataFrame:
     turn = F.coalesce("turn", F.lit(-1))
-    return turns.select("conv_id", turn.alias("turn"), F.floor(turn / BLOCK_TURNS).alias("block"), "role", "text").distinct()
+    return turns.select("conv_id", turn.alias("turn"), F.greatest(F.floor(turn / BLOCK_TURNS), F.lit(0)).alias("block"), "role", "text").distinct()
 
 
 def turn_prefixes(blocked: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def render_conversations(turns: DataFrame, template: str = TURN_TEMPLATE) -> Dat
              .groupBy("conv_id", "block").agg(
                  F.first("copies").alias("copies"), F.count("*").alias("n_turns"),
                  F.sort_array(F.collect_list(F.struct("turn", "role", turn.alias("rendered")))).alias("rows")))
-    return parts.select("conv_id", F.greatest("block", F.lit(0)).alias("part"), "n_turns", "copies",
+    return parts.select("conv_id", F.col("block").alias("part"), "n_turns", "copies",
                         F.array_join(F.col("rows.rendered"), "").alias("text"))
 
 

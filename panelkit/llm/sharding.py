@@ -3,12 +3,12 @@
 Content hashes deal the groups into an ordered row of slices, whose number is fixed, so that the
 table of slice sizes stays small however large the corpus is. The cuts are then the minimax
 contiguous partition of that row: the smallest capacity is found by binary search, each trial being
-a greedy pass over the sizes. All of it is DataFrame work.
+a greedy pass over the sizes. Everything that touches rows is DataFrame work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.sources.tables import read_table
@@ -17,56 +17,51 @@ SLICES = 4096
 CELLS = 512
 
 
-def _greedy(sizes: Column, start: Column, capacity: Column) -> Column:
-    """(shards used, bytes in the last one) when slices from ``start`` on fill shards up to ``capacity``."""
-    zero = F.struct(F.lit(1).cast("long").alias("used"), F.lit(0).cast("long").alias("fill"))
-    return F.aggregate(
-        F.slice(sizes, start + 1, F.size(sizes)), zero,
-        lambda s, x: F.when(s["fill"] + x <= capacity, F.struct(s["used"].alias("used"), (s["fill"] + x).alias("fill")))
-        .otherwise(F.struct((s["used"] + 1).alias("used"), x.alias("fill"))))
+def _last_shard(sizes: list[int], capacity: int) -> int:
+    """Number of shards that sizes fill, in order, when none may exceed ``capacity``."""
+    shards, fill = 1, 0
+    for size in sizes:
+        if fill + size > capacity:
+            shards, fill = shards + 1, 0
+        fill += size
+    return shards
 
 
-def _smallest_capacity(sizes: Column, start: Column, shards: Column) -> Column:
-    """The least capacity with which the slices from ``start`` on fit into ``shards`` shards."""
-    rest = F.slice(sizes, start + 1, F.size(sizes))
-    total = F.aggregate(rest, F.lit(0).cast("long"), lambda a, x: a + x)
-    low = F.greatest(F.coalesce(F.array_max(rest), F.lit(0)), F.ceil(total / shards))
-    bounds = F.struct(low.cast("long").alias("low"), (low + F.coalesce(F.array_max(rest), F.lit(0))).cast("long").alias("high"))
+def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
+    """Shard of each of the ordered ``sizes``; contiguous, with the largest shard as small as possible.
 
-    def halve(b: Column, _: Column) -> Column:
-        middle = F.floor((b["low"] + b["high"]) / 2).cast("long")
-        return F.when(b["low"] >= b["high"], b).when(
-            _greedy(sizes, start, middle)["used"] <= shards, F.struct(b["low"].alias("low"), middle.alias("high"))
-        ).otherwise(F.struct((middle + 1).alias("low"), b["high"].alias("high")))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(62)), bounds, halve)["high"]
-
-
-def slice_shards(slices: DataFrame, shards: int) -> DataFrame:
-    """Shard of every slice: a minimax contiguous partition of the slices, cut from left to right.
-
-    ``slices`` has (slice, bytes), at most ``SLICES`` rows. Slices above an even share come first,
-    so that one very large group fills a shard of its own and the others share the rest evenly; for
-    the same reason the capacity is searched again for what remains after each cut.
+    After each cut the smallest capacity is searched again for the rest, so that the later shards are
+    even as well.
+    """
+    found: list[int] = []
+    for shard in range(shards):
+        rest = sizes[len(found):]
+        low, high = max([0, *rest]), sum(rest)
+        while low < high:
+            middle = (low + high) // 2
+            if _last_shard(rest, middle) <= shards - shard:
+                high = middle
+            else:
+                low = middle + 1
+        fill = 0
+        for size in rest:
+            fill += size
+            if fill > low:
+                break
+            found.append(shard)
+    return found
+
+
+def slice_shards(sizes: dict[int, int], shards: int) -> list[int]:
+    """Shard of every slice, by its number. ``sizes`` has the bytes of those that aren't empty.
+
+    Slices above an even share come first, so that one very large group fills a shard of its own and
+    the others share the rest evenly.
     """
-    listed = slices.agg(F.sort_array(F.collect_list(F.struct("bytes", "slice")), asc=False).alias("by_size"),
-                        F.sum("bytes").alias("total"))
-    big = F.filter("by_size", lambda s: s["bytes"] * shards > F.col("total"))
-    small = F.filter("by_size", lambda s: s["bytes"] * shards <= F.col("total"))
-    row = listed.select(F.concat(big, F.array_sort(small, lambda a, b: (a["slice"] - b["slice"]).cast("int"))).alias("row"))
-    row = row.select("row", F.transform("row", lambda s: s["bytes"]).alias("sizes"), F.lit(0).alias("cut0"))
-    for k in range(shards - 1):
-        start = F.col(f"cut{k}")
-        row = row.withColumn("capacity", _smallest_capacity(F.col("sizes"), start, F.lit(shards - k)))
-        taken = F.aggregate(
-            F.slice("sizes", start + 1, F.size("sizes")),
-            F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("fill")),
-            lambda s, x: F.struct(F.when(s["fill"] + x <= F.col("capacity"), s["n"] + 1).otherwise(s["n"]).alias("n"),
-                                  (s["fill"] + x).alias("fill")))["n"]
-        row = row.withColumn(f"cut{k + 1}", start + taken)
-    cuts = F.array(*[F.col(f"cut{k}") for k in range(1, shards)])
-    return (row.select(cuts.alias("cuts"), F.posexplode("row").alias("at", "s"))
-            .select(F.col("s.slice").alias("slice"), F.size(F.filter("cuts", lambda c: c <= F.col("at"))).alias("shard")))
+    even = sum(sizes.values()) / shards
+    order = sorted(sizes, key=lambda s: (-sizes[s] if sizes[s] > even else 0, s))
+    placed = dict(zip(order, minimax_cuts([sizes[s] for s in order], shards), strict=True))
+    return [placed.get(s, 0) for s in range(SLICES)]
 
 
 def assign_shards(rows: DataFrame, content: str, size: str, key: str, shards: int = 8) -> DataFrame:
@@ -77,10 +72,10 @@ def assign_shards(rows: DataFrame, content: str, size: str, key: str, shards: in
     other, repeated rows keep one slot each, and an empty table stays empty.
     """
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(F.col(content)), F.lit(SLICES)).cast("int"))
-    sizes = sliced.groupBy(F.col("_slice").alias("slice")).agg(F.sum(size).alias("bytes"))
-    # one row per slice, SLICES at most
-    placed = F.broadcast(slice_shards(sizes, shards).withColumnRenamed("slice", "_slice"))
-    dealt = sliced.join(placed, "_slice").withColumn("_cell", F.pmod(F.xxhash64(F.col(key)), F.lit(CELLS)).cast("int"))
+    # SLICES numbers at most
+    sizes = {r["_slice"]: r["bytes"] for r in sliced.groupBy("_slice").agg(F.sum(size).alias("bytes")).collect()}
+    dealt = sliced.withColumns({"shard": F.get(F.lit(slice_shards(sizes, shards)), F.col("_slice")),
+                                "_cell": F.pmod(F.xxhash64(F.col(key)), F.lit(CELLS)).cast("int")})
     # one row per shard and cell, shards * CELLS at most
     before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = (dealt.groupBy("shard", "_cell").count()
