@@ -34,12 +34,19 @@ def test_classes_make_ordered_text_likelier_than_counts_do(spark):
     assert held[0] > held[1] + 500
 
 
-def test_exchange_separates_alternating_words():
-    rng = np.random.default_rng(3)
-    pairs = np.zeros((31, 31))
-    pairs[:16, 16:], pairs[16:, :16] = rng.integers(1, 20, (16, 15)), rng.integers(1, 20, (15, 16))
-    own = exchange_classes(pairs, 2)
-    assert len(set(own[:16])) == len(set(own[16:])) == 1 and own[0] != own[16]
+def test_no_single_word_is_better_off_in_another_class():
+    def information(own):
+        members = np.eye(3)[own]
+        table = members.T @ pairs @ members
+        return sum(sign * (x * np.log(np.maximum(x, 1e-300))).sum() for sign, x in ((1, table), (-1, table.sum(0)), (-1, table.sum(1))))
+
+    pairs = np.random.default_rng(3).integers(0, 20, (25, 25)).astype(float)
+    own = exchange_classes(pairs, 3, passes=50)
+    for word in range(25):
+        for other in range(3):
+            moved = own.copy()
+            moved[word] = other
+            assert information(moved) <= information(own) + 1e-6
 
 
 def test_empty_training_table(docs):
