@@ -174,13 +174,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", samp
     # no more rows than the sample has
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "y").persist()
     counts = (sample.select("text").mapInArrow(_token_counts, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "token").limit(VOCABULARY).toPandas())
-    vocabulary = np.sort(counts["token"].to_numpy(np.int64).view(np.uint64))
+              .orderBy(F.desc("n"), "token").limit(VOCABULARY).toArrow())
+    vocabulary = np.sort(counts["token"].to_numpy().view(np.uint64))
     pairs = (sample.select("text").mapInArrow(_neighbour_counts(vocabulary), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    left, right = np.divmod(pairs["pair"].to_numpy(np.int64), max(1, len(vocabulary)))
+             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
+    left, right = np.divmod(pairs["pair"].to_numpy(), max(1, len(vocabulary)))
     together = np.zeros((len(vocabulary), len(vocabulary)), np.float32)
-    np.add.at(together, (left, right), pairs["n"].to_numpy(np.float32))
+    together[left, right] = pairs["n"].to_numpy()
     index = _index_vectors(vocabulary)
     around = (together + together.T) @ index
     vectors = index + around / np.maximum(np.linalg.norm(around, axis=1, keepdims=True), 1e-6)
@@ -191,10 +191,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", samp
             x = model.pool(batch.column(0))
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x], pa.binary()), batch.column(1)], ["x", "y"])
 
-    pooled = sample.select("text", F.col("y").cast("int")).mapInArrow(pool, "x binary, y int").toPandas().sort_values(["x", "y"])
+    pooled = sample.select("text", F.col("y").cast("int")).mapInArrow(pool, "x binary, y int").toArrow().sort_by([("x", "ascending"), ("y", "ascending")])
     sample.unpersist()
-    x = np.frombuffer(b"".join(pooled["x"]), np.float32).reshape(-1, DIMENSIONS)
-    return model.fit(x, pooled["y"].to_numpy(np.float32))
+    x = np.frombuffer(b"".join(pooled["x"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
+    return model.fit(x, pooled["y"].to_numpy().astype(np.float32))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep_text: bool = True) -> DataFrame:
