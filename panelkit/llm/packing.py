@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -25,7 +26,8 @@ CAPACITY = 2048
 SMALLEST_SHARE = 8
 END_OF_TEXT = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 300_000
+# Words and parts of words remembered by a task, about 150 bytes each.
+CACHED_WORDS = 1_500_000
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -34,28 +36,39 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
     The tokenizer never joins a character to a following space, so a text can be cut before each
-    single space, and the pieces' ids are remembered. Texts where white space surrounds a space are
-    encoded whole.
+    single space, and the words' ids are remembered. New words are cut further, at punctuation and
+    single line ends, since their parts are often known. Texts where white space surrounds a space
+    are encoded whole.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks use the cores already
     tokenizer = Tokenizer.from_file(path)
-    known: dict[str, bytes] = {}
+    words: dict[str, bytes] = {}
+    parts: dict[str, bytes] = {}
     spaces = re.compile(r"\s (?:\s|\Z)")
-
-    def ids(encoding) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in encoding.ids)
+    seams = re.compile(r"(?<=[A-Za-z])(?=[.,!])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+
+    def learn(new: set[str]) -> None:
+        if len(words) + len(parts) > CACHED_WORDS:
+            words.clear()
+            parts.clear()
+        cut = {w: seams.split(w) for w in new}
+        unknown = list({p for found in cut.values() for p in found if p not in parts})
+        for part, encoding in zip(unknown, tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
+            ids = encoding.ids
+            parts[part] = struct.pack(f"<{len(ids)}I", *ids)
+        for word, found in cut.items():
+            words[word] = b"".join([parts[p] for p in found])
 
     def encode(text: str) -> bytes:
         if spaces.search(text):
-            return ids(tokenizer.encode(text, add_special_tokens=False))
-        first, *rest = text.split(" ")
-        words = [first, *[" " + w for w in rest]]
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            known.update(zip(new, map(ids, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        return b"".join(map(known.__getitem__, words))
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+        own = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
+        try:
+            return b"".join([words[w] for w in own])
+        except KeyError:
+            learn(set(own) if len(words) + len(parts) > CACHED_WORDS else {w for w in own if w not in words})
+            return b"".join([words[w] for w in own])
 
     return encode
 
