@@ -73,7 +73,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "_lines": F.filter(F.split(text, "\n"), lambda line: F.regexp_replace(line, WORD_GAP, "") != ""),
     })
     split = split.withColumn("_windows", _repeated_window_words(F.col("_words")))
-    counted = split.withColumns({
+    measures = {
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.char_length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long"),
         "n_symbols": (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long"),
@@ -83,7 +83,10 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_repeat_words": F.when(F.size(F.array_distinct("_windows.h")) == F.size("_windows"), F.lit(0))
         .otherwise(_covered(F.col("_windows"))).cast("long"),
         "distinct_stop_words": F.size(F.array_intersect(F.transform("_words", F.lower), F.array(*map(F.lit, STOP_WORDS)))),
-    })
+    }
+    # as a generated row the measures are computed once; a later filter can't copy their expressions
+    counted = split.select(*[F.col(f"`{c}`") for c in docs.columns if c not in measures],
+                           F.inline(F.array(F.struct(*[m.alias(c) for c, m in measures.items()]))))
     per_word = F.greatest("n_words", F.lit(1))
     return counted.withColumns({
         "mean_word_length": F.col("word_chars") / per_word,
@@ -91,7 +94,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "exclamations_per_word": F.col("n_exclamations") / per_word,
         "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "repeat_word_share": F.col("n_repeat_words") / per_word,
-    }).drop("_words", "_lines", "_windows")
+    })
 
 
 def compile_rules(rules: list[Rule]) -> Column:
