@@ -8,18 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_top_row(df: DataFrame, keys: list[str], order: list[Column], payload: list[str] | None = None) -> DataFrame:
-    """Keep one row per ``keys``: the smallest by the ``order`` expressions.
+def keep_top_row(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """Keep one row per ``keys``: the first by the ``order`` expressions, which should leave no ties.
 
-    Implemented as ``min(struct(order..., payload...))`` so Spark reduces each
-    key map-side before the shuffle: a key holding a large share of all rows
-    (a catch-all entity, say) sends one row per map task, not all of its rows,
-    to one reducer. Ties on every order expression go to the smallest payload.
+    Spark keeps only the first row of each key in every map task before the shuffle, so a key with a
+    large share of all rows (a catch-all entity, say) doesn't gather in one reducer, and columns that
+    the caller doesn't use are never read.
     """
-    payload = [c for c in (payload or df.columns) if c not in keys]
-    packed = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], *[F.col(c) for c in payload])
-    best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
-    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload])
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    kept = df.withColumn("__place", place).where(F.col("__place") == 1)
+    return kept.select(*keys, *[c for c in df.columns if c not in keys])
 
 
 def tenure_index(df: DataFrame, entity: str, period: str, name: str = "tenure") -> DataFrame:

@@ -53,7 +53,7 @@ def season_mean_stream(spark: SparkSession, lines: DataFrame, out: str) -> DataF
 
     A stateful streaming aggregate keeps the sum and count per key in the
     checkpoint; each micro-batch appends the keys it changed to
-    ``{out}/updates`` (a replayed batch id is skipped), and the result is the
+    ``{out}/updates`` (a replayed batch adds equal rows), and the result is the
     latest update per key.
     """
     used = usable_lines(lines)
@@ -61,10 +61,8 @@ def season_mean_stream(spark: SparkSession, lines: DataFrame, out: str) -> DataF
                                                 F.count(F.lit(1)).alias("lines"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out}/updates/batch={batch_id:010d}"
-        if path_exists(spark, target):
-            return
-        batch.select("lg", "season", "per_sum", "lines").write.parquet(target)
+        # a replayed batch has the same rows, so adding them again completes a half-written one and changes no other
+        batch.select("lg", "season", "per_sum", "lines").write.mode("append").parquet(f"{out}/updates/batch={batch_id:010d}")
 
     _run(running.writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", f"{out}/checkpoint"), True)

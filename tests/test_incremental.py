@@ -77,3 +77,20 @@ def test_page_stream_matches_batch(spark, small):
     assert not frames_match(streamed.toPandas(), batch.toPandas(), ["page_id", "row_no"])
     again = jobs.page_stream_extract(spark, stream_table(spark, src, "web_pages", max_files_per_trigger=1), out)
     assert again.count() == batch.count()
+
+
+def test_a_half_written_commit_and_batch_do_not_block_a_restart(spark, small):
+    lines = read_table(spark, small, "stat_lines")
+    path = run_dir(spark, "store")
+    # made-up remains of a stopped write: a folder without a finished file
+    spark.range(1).write.parquet(f"{path}/commits/_temporary/0/_temporary/attempt_1")
+    store = PanelStore(spark, path)
+    assert store.upsert_lines(lines, "all") and not store.upsert_lines(lines, "all")
+    assert store.current().count() == build_panel(lines).count()
+
+    out = run_dir(spark, "means")
+    # made-up remains of the first batch, of which only one row was moved into place
+    spark.createDataFrame([("NBA", "none", 1.0, 1)], "lg string, season string, per_sum double, lines long").where("false") \
+        .write.parquet(f"{out}/updates/batch=0000000000")
+    means = jobs.season_mean_stream(spark, stream_table(spark, small, "stat_lines"), out)
+    assert_matches_sql(means, SEASON_MEAN_PER_SQL, small, ["lg", "season"])

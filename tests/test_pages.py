@@ -126,3 +126,8 @@ def test_pages_table_without_tables_gives_nothing(spark, medium):
         "page_id", F.lit("https://x/leagues/ABL_2001_advanced.html").alias("url"),
         F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(200).alias("status"), "html")
     assert pages.season_page_rows(df).count() == 0
+
+
+def test_a_table_in_an_unclosed_comment_is_ignored():
+    page = "<table id='a'><tr><td>1</td></tr></table><!-- <table id='b'><tr><td>2</td></tr></table>"
+    assert len(parse_table_rows(page)) == 1

@@ -105,3 +105,8 @@ def test_forest_predictions_stay_in_target_range(spark):
     scores = bt.forest_backtest(bt.forest_features(panel), trees=5)
     assert sorted(r.fold for r in scores.collect()) == [3, 4, 5]
     assert all(r.rmsle >= 0 and r.rows == 39 for r in scores.collect())
+
+
+def test_cohort_reads_only_the_columns_it_needs(spark, small):
+    plan = pr.run_active_cohort(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "ts_pct" not in plan and "vorp" not in plan
