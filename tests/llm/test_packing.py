@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from panelkit.llm.packing import CAPACITY, END_OF_TEXT, TOKENIZER_FILE, cut_lengths, pack_documents
+from panelkit.llm.packing import CAPACITY, END_OF_TEXT, TOKENIZER_FILE, cut_lengths, pack_documents, text_encoder
 
 
 def test_pieces_hold_every_token_once(spark, docs, texts):
@@ -36,6 +36,15 @@ def test_pieces_hold_every_token_once(spark, docs, texts):
     assert padding < 3 * CAPACITY + 8 * len(by_doc)
 
 
+def test_ids_equal_the_tokenizer_files():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encode, tokenizer = text_encoder(path), Tokenizer.from_file(path)
+    characters = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}1{c} {c}{c} ," for c in characters[i: i + 4096]) for i in range(0, len(characters), 4096)]
+    for text in [*texts, "a <|endoftext|> b", "ab" * 50_000, " " * 2_000_000 + "x", "!?" * 50_000]:
+        assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_cuts():
     for n in range(1, 3 * CAPACITY):
         cut = cut_lengths(n)
