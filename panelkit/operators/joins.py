@@ -1,30 +1,21 @@
-"""Joins to small lookup tables with a checked broadcast."""
+"""Joins to lookup tables, with nulls equal where wanted."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup broadcast without question; beyond it the join is left to
-# the planner (sort-merge with adaptive skew handling).
-BROADCAST_ROW_LIMIT = 200_000
 
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner", null_safe: bool = False) -> DataFrame:
+    """Join ``big`` to a lookup that usually has one row per cluster or group.
 
-def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                row_limit: int = BROADCAST_ROW_LIMIT, null_safe: bool = False) -> DataFrame:
-    """Join ``big`` to a lookup whose size is checked before it is broadcast.
-
-    A broadcast keeps a hot key of ``big`` from landing in one reduce task.
-    The lookup is counted first (it is small by construction: one row per
-    cluster or per group); if it is larger than ``row_limit`` the ordinary
-    shuffled join is used instead. With ``null_safe`` the key columns ``on``
-    match when both are null.
+    Adaptive execution broadcasts the lookup if its measured size allows it, so that a hot key
+    of ``big`` doesn't land in one task, and splits skewed partitions otherwise. With
+    ``null_safe`` the key columns ``on`` match when both are null.
     """
-    side = F.broadcast(small) if small.count() <= row_limit else small
     if not null_safe:
-        return big.join(side, on, how)
+        return big.join(small, on, how)
     keys = [on] if isinstance(on, str) else list(on)
-    renamed = side.withColumnsRenamed({k: f"__lk_{k}" for k in keys})
+    renamed = small.withColumnsRenamed({k: f"__lk_{k}" for k in keys})
     cond = None
     for k in keys:
         term = big[k].eqNullSafe(renamed[f"__lk_{k}"])

@@ -11,7 +11,7 @@ their total, unscaled.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.kmeans import assign_clusters, fit_grouped_kmeans, sse_table
@@ -34,14 +34,18 @@ def kmeans_sweep(profile: DataFrame, ks=SWEEP_KS, restarts: int = 10, seed: int
     return models, curve
 
 
+def _k_of_position(ks: dict) -> Column:
+    """The number of clusters of each row's position; null is a position too."""
+    return F.coalesce(F.lit(None).cast("int"), *[F.when(F.col("pos").eqNullSafe(pos), F.lit(k)) for pos, k in ks.items()])
+
+
 def grouped_kmeans(profile: DataFrame, k: int = 5, restarts: int = 10, seed: int = 42) -> DataFrame:
     """Label every player with a cluster of its position at a fixed k."""
     models = fit_grouped_kmeans(profile, "pos", "player_id", FEATURES, [k], restarts=restarts, seed=seed)
     chosen = {g: c for (g, kk), c in models.centroids.items()}
     ks = {g: kk for (g, kk) in models.centroids}
     labelled = assign_clusters(profile.select("player_id", "pos", *FEATURES), "pos", FEATURES, chosen)
-    k_of = F.create_map(*[F.lit(x) for g, kk in ks.items() for x in (g, kk)]) if ks else F.create_map()
-    return labelled.select("player_id", "pos", k_of[F.col("pos")].cast("int").alias("k"), "cluster")
+    return labelled.select("player_id", "pos", _k_of_position(ks).alias("k"), "cluster")
 
 
 def auto_cluster(profile: DataFrame, restarts: int = 10, seed: int = 42) -> DataFrame:
@@ -56,9 +60,8 @@ def auto_cluster(profile: DataFrame, restarts: int = 10, seed: int = 42) -> Data
     knees = {r["pos"]: r["knee_k"] for r in knee_points(curve, "pos", "k", "sse").collect()}
     chosen = {g: models.centroids[(g, k)] for g, k in knees.items() if (g, k) in models.centroids}
     labelled = assign_clusters(profile, "pos", FEATURES, chosen)
-    k_of = F.create_map(*[F.lit(x) for g, k in knees.items() for x in (g, k)]) if knees else F.create_map()
     return labelled.select("player_id", F.col("cluster").cast("long"), *REPORTED, "pos",
-                           k_of[F.col("pos")].cast("int").alias("k"))
+                           _k_of_position(knees).alias("k"))
 
 
 def cluster_comparison(early: DataFrame, horizon: DataFrame, restarts: int = 10, seed: int = 42) -> DataFrame:

@@ -61,6 +61,20 @@ def load_panel(spark: SparkSession, root: str) -> DataFrame:
     return build_panel(read_table(spark, root, "stat_lines"))
 
 
+def without_listed_players(panel: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """The panel without the players whom an analyst has listed as faulty (scope ``panel``).
+
+    Only ``player_id`` decides, so namesakes stay; a listed row without one removes nobody.
+    """
+    listed = exclusions.filter(F.col("scope") == "panel").select("player_id").distinct()
+    return panel.join(listed, "player_id", "left_anti")
+
+
+def run_panel_deny_list(spark: SparkSession, root: str) -> DataFrame:
+    """The clean panel without listed players."""
+    return without_listed_players(load_panel(spark, root), read_table(spark, root, "exclusions"))
+
+
 def run_panel_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the panel, store it partitioned by season and return the stored table."""
     path = run_dir(spark, "panel")
@@ -92,3 +106,8 @@ FROM ranked WHERE rn = 1
         f"THEN CAST(trim({m}) AS DOUBLE) END AS {m}" for m in LINE_METRICS),
     metric_names=", ".join(LINE_METRICS),
 )
+
+PANEL_DENY_LIST_SQL = f"""
+SELECT * FROM ({PANEL_SQL}) p
+WHERE NOT EXISTS (SELECT 1 FROM exclusions x WHERE x.scope = 'panel' AND x.player_id = p.player_id)
+"""

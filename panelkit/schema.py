@@ -111,6 +111,11 @@ WEB_PAGES_SCHEMA = _fields(
      ("html", "string")]
 )
 
+EXCLUSIONS_SCHEMA = _fields(
+    [("exclusion_id", "long"), ("scope", "string"), ("player_id", "long"), ("player", "string"),
+     ("pos_five", "string"), ("pos_ten", "string")]
+)
+
 TABLE_SCHEMAS = {
     "stat_lines": STAT_LINES_SCHEMA,
     "box_lines": BOX_LINES_SCHEMA,
@@ -119,4 +124,5 @@ TABLE_SCHEMAS = {
     "team_selections": TEAM_SELECTIONS_SCHEMA,
     "league_averages": LEAGUE_AVERAGES_SCHEMA,
     "web_pages": WEB_PAGES_SCHEMA,
+    "exclusions": EXCLUSIONS_SCHEMA,
 }

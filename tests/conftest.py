@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["stat_lines", "box_lines", "award_rows", "hall_of_fame", "team_selections",
-          "league_averages", "web_pages"]
+          "league_averages", "web_pages", "exclusions"]
 
 
 @pytest.fixture(scope="session")

@@ -120,3 +120,19 @@ def test_auto_cluster_and_comparison(spark, profiles):
     assert labelled.filter(F.col("cluster").isNull() & F.col("pos").isNotNull()).count() == 0
     both = clustering.cluster_comparison(early, horizon, restarts=2)
     assert both.count() == early.join(horizon, "player_id").count()
+
+
+def test_small_and_null_groups_are_clustered(spark):
+    rows = [("five", i, float(i * i)) for i in range(5)] + [("three", 10 + i, float(i // 2)) for i in range(6)]
+    pts = spark.createDataFrame(rows + [(None, 20 + i, float(i)) for i in range(4)], "g string, key long, x double")
+    models = fit_grouped_kmeans(pts, "g", "key", ["x"], [5], restarts=2)
+    assert {g: len(c) for (g, _), c in models.centroids.items()} == {"five": 5, "three": 3, None: 4}
+    labelled = assign_clusters(pts, "g", ["x"], {g: c for (g, _), c in models.centroids.items()})
+    assert labelled.groupBy("g").agg(F.count_distinct("cluster").alias("n")).filter("n < 3").count() == 0
+    assert labelled.filter("cluster is null").count() == 0
+
+
+def test_silhouette_of_a_null_group(spark):
+    pts = spark.createDataFrame([(None, i, x, lab) for i, (x, lab) in enumerate([(0.0, 0), (2.0, 0), (10.0, 1), (12.0, 1)])],
+                                "g string, key long, x double, label long")
+    assert silhouette_by_group(pts, "g", "key", ["x"], "label").first().silhouette == pytest.approx(0.797980, abs=1e-6)

@@ -1,9 +1,10 @@
 import pytest
 from conftest import assert_matches_sql, frames_match
 
-from panelkit.plans import boxscores, exports, honours, pages
+from panelkit.plans import boxscores, exports, honours, pages, panel
 from panelkit.plans.panel import PANEL_SQL, load_panel
 from panelkit.sources import read_table, run_dir
+from panelkit.sources.csv import read_csv, write_csv
 
 
 @pytest.mark.parametrize("fn,sql,key", [
@@ -58,3 +59,14 @@ def test_csv_keeps_awkward_text(spark):
 def test_league_averages_round_trip(spark, medium):
     back = exports.run_league_averages_export(spark, medium)
     assert_matches_sql(back, exports.LEAGUE_AVERAGES_EXPORT_SQL, medium, ["row_no"], tol=0)
+
+
+def test_csv_keeps_text_that_looks_like_a_null(spark, tmp_path):
+    rows = [(1, "\\N"), (2, None), (3, "\\\\N"), (4, ""), (5, "a\\N"), (6, "N")]
+    df = spark.createDataFrame(rows, "id long, text string")
+    write_csv(df, f"{tmp_path}/t")
+    assert sorted(tuple(r) for r in read_csv(spark, f"{tmp_path}/t", df.schema).collect()) == rows
+
+
+def test_panel_without_listed_players(spark, small):
+    assert_matches_sql(panel.run_panel_deny_list(spark, small), panel.PANEL_DENY_LIST_SQL, small, ["player_id", "season"])
