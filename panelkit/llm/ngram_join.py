@@ -9,6 +9,8 @@ the shingles in which the sets differ. Similar sets therefore agree in many part
 2. A pair whose bit sketches are too far apart for the similarity is dropped.
 3. The rest are verified on their whole sets.
 
+A part that many sets have, such as one from a shared passage, first joins each set to a few others of
+its group only. What that leaves apart is compared in blocks (``crowded_pairs``), so no link is lost.
 Copies are first reduced to one representative, so that they cost no pairs at all.
 """
 
@@ -35,9 +37,14 @@ SIMILARITY = 0.75
 SMALL_SET = 96
 PARTS = 56
 SHINGLES_PER_PART = 1.85
-# Members of a part's group that are paired with the ones before them; larger groups are joined through
-# their first member and their neighbours.
+# Of these parts a pair at the similarity shares SHARED_PARTS or more, but for a probability under 1e-7.
+SHARED_PARTS = 5
+# Members of a part's group are paired with its first one and with this many before them. That is all
+# pairs of groups of up to NEIGHBOURS + 2; what stays apart in larger ones is compared in blocks.
 NEIGHBOURS = 6
+# Shingles of the sets in a block; each set counts SET_COST more.
+BLOCK_SHINGLES = 1 << 20
+SET_COST = 100
 
 SKETCH = "n_shingles long, set_id long, parts array<long>, bits binary"
 
@@ -52,10 +59,16 @@ def _distinct_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _band_parts(values: np.ndarray, band: int) -> np.ndarray:
-    """Keys of the parts of a set in a size band; equal keys mean equal parts."""
+    """Keys of the parts of a set in a size band; equal keys mean equal parts.
+
+    The lowest bit tells a set's two bands apart: it is that of the band's number.
+    """
+    def keyed(parts: np.ndarray) -> np.ndarray:
+        return mix(parts) & ~np.uint64(1) | np.uint64(band & 1)
+
     seed = np.uint64(band * 1_000_003 + 17)
     if not band:
-        return mix(values ^ mix(seed + np.zeros(1, np.uint64)))
+        return keyed(values ^ mix(seed + np.zeros(1, np.uint64)))
     parts = np.uint64(round(SMALL_SET * 2 ** band / SHINGLES_PER_PART))
     # the values are sorted, so the first parts are a prefix and each part is a run
     part = ((values >> np.uint64(32)) * parts) >> np.uint64(32)
@@ -63,7 +76,7 @@ def _band_parts(values: np.ndarray, band: int) -> np.ndarray:
     if not len(part):
         return part
     starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-    return mix(np.bitwise_xor.reduceat(mix(values[: len(part)]), starts) ^ mix(part[starts] + seed))
+    return keyed(np.bitwise_xor.reduceat(mix(values[: len(part)]), starts) ^ mix(part[starts] + seed))
 
 
 def sketch_set(values: np.ndarray) -> tuple[int, int, np.ndarray, bytes]:
@@ -152,6 +165,64 @@ def connect(links: DataFrame) -> DataFrame:
         before = state
 
 
+def _pairs_of_block(sets: pa.Table) -> pa.Table:
+    """Pairs of sets in different components whose sizes and parity bits allow the similarity.
+
+    ``sets`` holds the blocks ``low`` and ``high`` of a group: pairs between them, or within the one.
+    """
+    sets = sets.sort_by("n_shingles")
+    ids, roots, sizes, block = (sets[c].to_numpy() for c in ("doc_id", "root", "n_shingles", "block"))
+    bits = [np.frombuffer(b, np.uint64) for b in sets["bits"].to_pylist()]
+    between = sets["low"][0] != sets["high"][0]
+    ends = np.searchsorted(sizes, np.floor(sizes / SIMILARITY), "right")
+    first, table, found = 0, np.zeros((0, 0), np.uint64), [np.zeros((2, 0), np.int64)]
+    for i, end in enumerate(ends):
+        apart = roots[i + 1: end] != roots[i]
+        if between:
+            apart &= block[i + 1: end] != block[i]
+        if not apart.any():
+            continue
+        if len(bits[i]) != table.shape[1]:  # larger sets have wider bits, which are folded
+            first = i
+            table = np.stack([np.bitwise_xor.reduce(b.reshape(-1, len(bits[i])), axis=0) for b in bits[i:]])
+        others = i + 1 + np.flatnonzero(apart)
+        distance = np.bitwise_count(table[others - first] ^ table[i - first]).sum(axis=1, dtype=np.int64)
+        others = others[distance <= (sizes[others] + sizes[i]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9]
+        found.append(np.stack([np.full(len(others), ids[i]), ids[others]]))
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def crowded_pairs(first: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Candidates (a, b) among sets that are still apart and meet only in groups of many sets.
+
+    Such a pair shares all its common parts with groups that hold several components. Sets with too few
+    of these parts are done. The others keep the rarest ones, as many as it takes for every similar pair
+    to have one in common, and are compared there block by block.
+    """
+    crowded = members.where("crowded is not null").select(F.col("crowded").alias("key")).distinct()
+    parts = (first.select("doc_id", "n_shingles", F.explode("parts").alias("key")).join(crowded, "key")
+             .join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    several = F.min("root") != F.max("root")
+    undecided = parts.groupBy("key").agg(F.count("*").alias("members"), several.alias("several")).where("several").drop("several")
+    band = F.col("key").bitwiseAND(F.lit(1)).alias("band")
+    needed = F.when((F.col("n_shingles") <= SMALL_SET) & (F.col("band") == 0), F.ceil(SIMILARITY * F.col("n_shingles"))).otherwise(SHARED_PARTS)
+    rarest = _stored(
+        parts.join(undecided, "key").groupBy("doc_id", "root", "n_shingles", band)
+        .agg(F.sort_array(F.collect_list(F.struct("members", "key"))).alias("common"))
+        .withColumn("kept", (F.size("common") - needed + 1).cast("int")).where("kept > 0")
+        .select("doc_id", "root", "n_shingles", F.explode(F.slice("common", F.lit(1), F.col("kept"))["key"]).alias("key")), "common-parts")
+
+    blocks = (rarest.groupBy("key").agg(F.ceil(F.sum(F.col("n_shingles") + SET_COST) / BLOCK_SHINGLES).cast("int").alias("blocks"),
+                                        several.alias("several")).where("several").drop("several"))
+    placed = (rarest.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+              .join(first.select("doc_id", "bits"), "doc_id")
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (placed.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                          "block", "doc_id", "root", "n_shingles", "bits")
+            .groupBy("key", "low", "high").applyInArrow(_pairs_of_block, "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
 
@@ -167,7 +238,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     group = Window.partitionBy("key").orderBy("doc_id")
     near = F.array(*[F.lag("doc_id", k).over(group) for k in range(1, NEIGHBOURS + 1)])
     members = _stored(first.select("doc_id", F.explode("parts").alias("key"))
-                      .select("doc_id", F.first("doc_id").over(group).alias("head"), near.alias("near"))
+                      .select("doc_id", F.first("doc_id").over(group).alias("head"), near.alias("near"),
+                              F.when(F.row_number().over(group) > NEIGHBOURS + 2, F.col("key")).alias("crowded"))
                       .where(F.col("near")[0].isNotNull()), "part-members")
     # the head that a set meets most often is the likeliest to be similar
     heads = (members.groupBy("doc_id", "head").count().groupBy("doc_id").agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("head")))
@@ -178,6 +250,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = (pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
              .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
     roots = connect(links.union(verify_pairs(apart, first, docs)))
+    crowded = _stored(crowded_pairs(first, members, roots), "crowded-pairs")
+    if not crowded.isEmpty():
+        roots = connect(roots.toDF("a", "b").union(verify_pairs(crowded, first, docs)))
 
     return (sketches.select("doc_id", "n_shingles", "set_id").join(copies, ["set_id", "n_shingles"], "left")
             .join(roots.toDF("first_id", "root"), "first_id", "left")

@@ -1,3 +1,4 @@
+import random
 import re
 
 from panelkit.llm.ngram_join import near_duplicates
@@ -36,3 +37,24 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(4, "a b c d e f"), (4, "a b c d e f"), (9, "a b c d e f"), (7, None)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(4, 2, 4), (4, 2, 4), (7, 0, 7), (9, 2, 4)]
+
+
+def test_links_inside_large_groups_are_found(spark):
+    """Texts that share most of their words, of which only some pairs are similar enough."""
+    rng = random.Random(3)
+    texts = []
+    for size, edits in ((60, 2), (150, 5)):
+        common = [f"c{size}-{i}" for i in range(size)]
+        for i in range(60):
+            own = common.copy()
+            for at in rng.sample(range(size), edits):
+                own[at] = f"edit{i}-{at}"
+            texts.append(" ".join(own))
+            if i % 6 == 0:
+                own[size // 2] = f"again{i}"
+                texts.append(" ".join(own))
+    rng.shuffle(texts)
+    expected = components(texts)
+    assert len({root for _, root in expected.values()}) > 20
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
