@@ -1,13 +1,11 @@
 """Column expressions built from Spark's own functions (JVM-side, codegen'd)."""
 
 from panelkit.functions.numeric import (
-    blank_to_zero,
     exact_mean_rounded,
     parse_int,
     parse_number,
     rmsle,
     round_half_even,
-    row_total,
     truncate_toward_zero,
 )
 from panelkit.functions.text import (
@@ -22,7 +20,7 @@ from panelkit.functions.text import (
 )
 
 __all__ = [
-    "blank_to_zero", "clean_name", "collapse_spaces", "drop_suffix", "exact_mean_rounded",
+    "clean_name", "collapse_spaces", "drop_suffix", "exact_mean_rounded",
     "first_tokens", "nfc", "parse_int", "parse_number", "period_label", "replace_tags",
-    "rmsle", "round_half_even", "row_total", "strip_markers", "truncate_toward_zero",
+    "rmsle", "round_half_even", "strip_markers", "truncate_toward_zero",
 ]

@@ -28,12 +28,6 @@ def parse_int(col) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), F.trim(c).try_cast("bigint"))
 
 
-def blank_to_zero(col) -> Column:
-    """Parse a text metric, reading '' (and null) as 0."""
-    c = _c(col)
-    return F.when(F.coalesce(c, F.lit("")) == "", F.lit(0.0)).otherwise(parse_number(c))
-
-
 def truncate_toward_zero(col) -> Column:
     """Drop the fractional part, towards zero, keeping a double (no overflow)."""
     c = _c(col)
@@ -57,15 +51,6 @@ def exact_mean_rounded(col, digits: int = 2) -> Column:
     return F.bround(F.avg(dec), digits).cast("double")
 
 
-def row_total(cols) -> Column:
-    """Sum across columns, reading nulls as 0."""
-    total = None
-    for c in cols:
-        term = F.coalesce(_c(c), F.lit(0))
-        total = term if total is None else total + term
-    return total
-
-
 def rmsle(actual, predicted) -> Column:
     """Aggregate: root mean squared log error of absolute values."""
     a, p = _c(actual), _c(predicted)

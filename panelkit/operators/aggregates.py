@@ -1,4 +1,4 @@
-"""Grouped aggregates: means, modes, counts."""
+"""Grouped aggregates: modes and small groups."""
 
 from __future__ import annotations
 
@@ -6,25 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def entity_means(df: DataFrame, key: str, metrics: list[str]) -> DataFrame:
-    """Mean of each metric per key, nulls skipped."""
-    return df.groupBy(key).agg(*[F.avg(m).alias(m) for m in metrics])
-
-
 def modal_value(df: DataFrame, key: str, col: str, name: str | None = None) -> DataFrame:
     """Most frequent non-null value per key; ties go to the lowest value."""
     return df.groupBy(key).agg(F.mode(col, True).alias(name or col))
 
 
-def value_counts(df: DataFrame, keys: list[str], col: str, name: str = "count") -> DataFrame:
-    """Rows per (keys, value) for non-null values."""
-    return df.filter(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias(name))
-
-
 def short_groups(df: DataFrame, key: str, n: int = 10, name: str = "rows") -> DataFrame:
     """Keys with fewer than ``n`` rows, with their row counts."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name)).filter(F.col(name) < n)
-
-
-def count_distinct_by(df: DataFrame, by: list[str], col: str, name: str) -> DataFrame:
-    return df.groupBy(*by).agg(F.count_distinct(col).alias(name))

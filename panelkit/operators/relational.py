@@ -1,4 +1,4 @@
-"""Projections, filters, joins, set operations and reshaping."""
+"""Projections, filters, recoding, membership and set operations."""
 
 from __future__ import annotations
 
@@ -9,15 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_columns(df: DataFrame, keep: Iterable[str] | None = None, drop: Iterable[str] | None = None) -> DataFrame:
-    """Keep the named columns (in that order), or drop some."""
-    if keep is not None:
-        df = df.select(*keep)
-    if drop:
-        df = df.drop(*drop)
-    return df
-
-
 def select_by_position(df: DataFrame, start: int, stop: int | None = None, drop: Iterable[int] = ()) -> DataFrame:
     """Keep columns by ordinal range, minus some ordinals."""
     cols = df.columns[start:stop]
@@ -25,44 +16,11 @@ def select_by_position(df: DataFrame, start: int, stop: int | None = None, drop:
     return df.select(*[c for c in cols if c not in skip])
 
 
-def with_constant(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))
-
-
-def filter_members(df: DataFrame, col: str, values: Iterable | None) -> DataFrame:
-    """Keep rows whose ``col`` is one of ``values``; ``None`` keeps everything."""
-    if values is None:
-        return df
-    return df.filter(F.col(col).isin(list(values)))
-
-
-def filter_range(df: DataFrame, col: str, lo=None, hi=None, hi_inclusive: bool = False) -> DataFrame:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col(col) >= lo)
-    if hi is not None:
-        cond = cond & ((F.col(col) <= hi) if hi_inclusive else (F.col(col) < hi))
-    return df.filter(cond)
-
-
-def exclude_values(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    """Drop rows whose value is on a deny list; nulls are kept."""
-    return df.filter(~F.coalesce(F.col(col).isin(list(values)), F.lit(False)))
-
-
 def exclude_containing(df: DataFrame, col: str, text: str) -> DataFrame:
     """Drop rows whose text contains ``text`` (case-sensitive); nulls are kept."""
     return df.filter(~F.coalesce(F.col(col).contains(text), F.lit(False)))
 
 
-def drop_incomplete(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
-    return df.na.drop("any", subset=list(cols) if cols else None)
-
-
-def fill_nulls(df: DataFrame, cols: Iterable[str], value=0) -> DataFrame:
-    return df.na.fill(value, list(cols))
-
-
 def zero_row_on_blank(df: DataFrame, metrics: list[str]) -> DataFrame:
     """Zero every metric of a row in which any metric is null."""
     any_blank = reduce(lambda a, b: a | b, [F.col(m).isNull() for m in metrics])
@@ -87,22 +45,8 @@ def membership_flag(df: DataFrame, keys: DataFrame, key: str, name: str) -> Data
     return df.join(marks, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("int"))
 
 
-def left_enrich(df: DataFrame, lookup: DataFrame, key: str, fill: Mapping[str, object] | None = None) -> DataFrame:
-    """Left-join a per-key lookup and fill the gaps of unmatched rows."""
-    out = df.join(lookup, key, "left")
-    if fill:
-        out = out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fill.items()})
-    return out
-
-
-def join_suffixed(a: DataFrame, b: DataFrame, key: str, suffixes=("_ten", "_five")) -> DataFrame:
-    """Inner-join two snapshots, suffixing every non-key column of each side."""
-    ra = a.withColumnsRenamed({c: c + suffixes[0] for c in a.columns if c != key})
-    rb = b.withColumnsRenamed({c: c + suffixes[1] for c in b.columns if c != key})
-    return ra.join(rb, key, "inner")
-
-
 def union_all(dfs: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """Stack tables by column name; with ``allow_missing`` a column that one lacks is null there."""
     return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=allow_missing), dfs)
 
 
@@ -111,13 +55,3 @@ def except_tuples(df: DataFrame, tuples: DataFrame, cols: list[str]) -> DataFram
     t = tuples.select(*[F.col(c).alias(f"__x_{c}") for c in cols])
     cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(t[f"__x_{c}"]) for c in cols])
     return df.join(t, cond, "left_anti")
-
-
-def metrics_long(df: DataFrame, ids: list[str], metrics: list[str], name: str = "metric", value: str = "value") -> DataFrame:
-    """One row per (ids, metric); null values are kept."""
-    return df.unpivot(ids, metrics, name, value)
-
-
-def metrics_wide(df: DataFrame, ids: list[str], metrics: list[str], name: str = "metric", value: str = "value") -> DataFrame:
-    """Inverse of ``metrics_long``, with the metric list given (one pass)."""
-    return df.groupBy(*ids).pivot(name, metrics).agg(F.first(value))

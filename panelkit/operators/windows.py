@@ -1,4 +1,4 @@
-"""Per-entity ordered operations: top row, tenure, lags, folds, backfill."""
+"""Per-entity ordered operations: top row, tenure, folds, backfill."""
 
 from __future__ import annotations
 
@@ -32,21 +32,6 @@ def first_n_periods(df: DataFrame, entity: str, n: int, tenure: str = "tenure")
     return df.withColumn("__reach", reach).filter((F.col("__reach") >= n) & (F.col(tenure) <= n)).drop("__reach")
 
 
-def lag_metric(df: DataFrame, entity: str, order: str, metric: str, name: str | None = None) -> DataFrame:
-    w = Window.partitionBy(entity).orderBy(order)
-    return df.withColumn(name or f"prev_{metric}", F.lag(metric).over(w))
-
-
-def period_change(df: DataFrame, entity: str, order: str, metric: str) -> DataFrame:
-    """Previous value and the change from it; drops each entity's first row."""
-    w = Window.partitionBy(entity).orderBy(order)
-    prev = F.lag(metric).over(w)
-    return (df.withColumn(f"prev_{metric}", prev)
-              .withColumn("change", F.col(metric) - F.col(f"prev_{metric}"))
-              .withColumn("__rn", F.row_number().over(w))
-              .filter(F.col("__rn") > 1).drop("__rn"))
-
-
 def backfill(df: DataFrame, cols: Iterable[str], order: str, partition: str | None) -> DataFrame:
     """Replace a null by the nearest later non-null value of the same partition.
 
@@ -72,8 +57,3 @@ def expanding_folds(df: DataFrame, order: str, folds=(3, 4, 5)) -> DataFrame:
     out = df.withColumn("fold", F.explode(F.array(*[F.lit(int(s)) for s in folds])))
     out = out.filter(F.col(order) <= F.col("fold"))
     return out.withColumn("role", F.when(F.col(order) < F.col("fold"), "train").otherwise("validate"))
-
-
-def renumber_rows(df: DataFrame, entity: str, order: list[str], name: str = "tenure") -> DataFrame:
-    w = Window.partitionBy(entity).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
