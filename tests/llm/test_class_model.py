@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelkit.llm import class_model
 from panelkit.llm.class_model import exchange_classes, score_texts
 
 
@@ -51,3 +52,25 @@ def test_no_single_word_is_better_off_in_another_class():
 
 def test_empty_training_table(docs):
     assert {r.n_known for r in score_texts(docs, docs.where("false")).collect()} == {0}
+
+
+def test_words_beyond_the_most_frequent_ones_have_classes(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join(f"{'ab'[k % 2]}{rng.integers(2000)}" for k in range(200))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held = score_texts(docs.where("doc_id >= 500"), docs.where("doc_id < 500")).agg(
+        F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    # knowing which half of the words comes next is worth log10(2) a word
+    assert held[0] > held[1] + 0.9 * math.log10(2) * held[2]
+
+
+def test_scores_of_words_that_are_joined(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(f"{'ab'[k % 2]}{int(rng.pareto(0.7))}" for k in range(50))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(class_model, "CLUSTERED", 20)
+    monkeypatch.setattr(class_model, "FREQUENT", 60)
+    found = score_texts(docs, docs.where("doc_id < 300")).orderBy("doc_id").collect()
+    counts = Counter(t for _, text in rows[:300] for t in tokens(text))
+    assert [r.n_known for r in found] == [sum(t in counts for t in tokens(text)) for _, text in rows]
+    assert sum(r.score - r.base_score for r in found[300:]) > 0.7 * math.log10(2) * sum(r.n_known for r in found[300:])
