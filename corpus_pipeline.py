@@ -29,9 +29,19 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    first = ngram_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near duplicates, the one with the smallest id.
+
+    Rows are compared one by one, whatever their ids: of a repeated row one stays, and different texts
+    with the same id or without one stay apart. A row without an id stays only if no similar one has an id.
+    """
+    path = run_dir(spark, "numbered")
+    # the texts' hashes spread rows without an id over the tasks
+    (docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn("_row", F.monotonically_increasing_id())
+     .write.parquet(path))
+    rows = spark.read.parquet(path)
+    groups = ngram_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
