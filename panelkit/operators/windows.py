@@ -7,6 +7,8 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.sources.locations import run_dir
+
 
 def keep_top_row(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep one row per ``keys``: the first by the ``order`` expressions, which should leave no ties.
@@ -36,12 +38,26 @@ def backfill(df: DataFrame, cols: Iterable[str], order: str, partition: str | No
     """Replace a null by the nearest later non-null value of the same partition.
 
     Uses a running frame over the reversed order (linear), not a frame that
-    ends at the last row (quadratic).
+    ends at the last row (quadratic). Without ``partition``, rows are stored in
+    ranges of the order; each is filled by itself, then from the later ranges.
     """
-    w = Window.orderBy(F.col(order).desc()) if partition is None else \
-        Window.partitionBy(partition).orderBy(F.col(order).desc())
-    w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
+    cols = list(cols)
+    if partition is not None:
+        w = Window.partitionBy(partition).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
+    path = run_dir(df.sparkSession, "backfill")
+    df.repartitionByRange(F.col(order)).withColumn("__range", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
+    # one row per range, with the first value of each column in it and then that of the ranges after it
+    firsts = ranged.groupBy("__range").agg(*[F.min_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"__next{i}")
+                                             for i, c in enumerate(cols)])
+    later = Window.orderBy(F.col("__range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    following = firsts.select("__range", *[F.last(f"__next{i}", ignorenulls=True).over(later).alias(f"__next{i}")
+                                           for i in range(len(cols))])
+    w = Window.partitionBy("__range").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = ranged.join(F.broadcast(following), "__range").withColumns(
+        {c: F.coalesce(F.last(c, ignorenulls=True).over(w), f"__next{i}") for i, c in enumerate(cols)})
+    return filled.select(*df.columns)
 
 
 def holdout_split(df: DataFrame, entity: str, order: str, n_test: int = 2, name: str = "role") -> DataFrame:

@@ -39,6 +39,21 @@ def test_backfill_example(spark):
     assert file_order == {1: 2.0, 2: 2.0, 3: 7.0, 4: 7.0}
 
 
+def test_backfill_in_file_order_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from panelkit.operators.windows import backfill
+    values = {i: float(i) if i % 700 == 0 else None for i in range(3000)}
+    box = spark.createDataFrame(list(values.items()), "box_id long, g double").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = backfill(box, ["g"], "box_id", None).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.box_id: r.g for r in found} == {i: -(-i // 700) * 700.0 if i <= 2800 else None for i in values}
+    assert len({r.task for r in found}) > 1
+
+
 def test_panel_csv_round_trip(spark, medium):
     back = exports.export_panel_csv(spark, load_panel(spark, medium), run_dir(spark, "test-panel-csv"))
     assert_matches_sql(back, PANEL_SQL, medium, ["player_id", "season"], tol=0)
