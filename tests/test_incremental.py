@@ -1,7 +1,7 @@
 from conftest import assert_matches_sql, frames_match
 from pyspark.sql import functions as F
 
-from panelkit.plans import pages
+from panelkit.plans import pages, upsert
 from panelkit.plans.panel import PANEL_SQL, build_panel
 from panelkit.plans.panel_reports import SEASON_MEAN_PER_SQL
 from panelkit.plans.upsert import upsert_daily
@@ -94,3 +94,12 @@ def test_a_half_written_commit_and_batch_do_not_block_a_restart(spark, small):
         .write.parquet(f"{out}/updates/batch=0000000000")
     means = jobs.season_mean_stream(spark, stream_table(spark, small, "stat_lines"), out)
     assert_matches_sql(means, SEASON_MEAN_PER_SQL, small, ["lg", "season"])
+
+
+def test_replay_commits_every_day(spark, small, tmp_path, monkeypatch):
+    lines = upsert.read_table(spark, small, "stat_lines").withColumn("day", F.to_date("fetched_at"))
+    days = [r.day for r in lines.select("day").distinct().orderBy("day").limit(3).collect()]
+    monkeypatch.setattr(upsert, "read_table", lambda *_: lines.where(F.col("day").isin(days)).drop("day"))
+    monkeypatch.setattr(upsert, "run_dir", lambda *_: str(tmp_path / "store"))
+    upsert.run_panel_upsert(spark, small)
+    assert {f"through={d}" for d in days} <= set(PanelStore(spark, str(tmp_path / "store")).labels())
