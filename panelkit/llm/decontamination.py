@@ -118,7 +118,7 @@ class BenchmarkBlock:
 
     @staticmethod
     def _spans(hit: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """Longest runs of hit words, as lists by text; a run ends where its text does."""
+        """Runs of hit words, as lists by text; a run ends where its text does."""
         before = np.concatenate([[False], hit[:-1]]) if len(hit) else hit
         after = np.concatenate([hit[1:], [False]]) if len(hit) else hit
         inner = bounds[(bounds > 0) & (bounds < len(hit))]
@@ -152,7 +152,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     """Add to every row what its text shares with the items of ``benchmark``.
 
     A passage is ``window`` consecutive words of an item, or all words of a shorter item. Adds n_words,
-    spans (start and length in words of the longest shared runs, for each block of the benchmark),
+    spans (start and length of the runs of words in any passage, for each block of the benchmark; passages
+    of different items that touch are one run),
     items (ids of the items, sorted), n_hit (words in any passage) and contaminated. Null and empty
     texts, and items without words, share nothing. Several rows with one item id are one item.
     """
