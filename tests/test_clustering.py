@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from conftest import assert_matches_sql, duck, frames_match
+from table_checks import assert_matches_sql, duck, frames_match
 from pyspark.sql import functions as F
 
 from panelkit.operators.kmeans import assign_clusters, fit_grouped_kmeans

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 from pyspark.sql import functions as F
 
 from panelkit.operators.forecast import ar1_fit_wide, fits_long, forecast_path

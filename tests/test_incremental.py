@@ -1,4 +1,4 @@
-from conftest import assert_matches_sql, frames_match
+from table_checks import assert_matches_sql, frames_match
 from pyspark.sql import functions as F
 
 from panelkit.plans import pages, upsert

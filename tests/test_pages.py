@@ -131,3 +131,14 @@ def test_pages_table_without_tables_gives_nothing(spark, medium):
 def test_a_table_in_an_unclosed_comment_is_ignored():
     page = "<table id='a'><tr><td>1</td></tr></table><!-- <table id='b'><tr><td>2</td></tr></table>"
     assert len(parse_table_rows(page)) == 1
+
+
+@pytest.mark.parametrize("before", ["<script>if (a <!--b) {}</script>", '<p title="<!-- note">x</p>', "<!-- closed -->"])
+def test_a_comment_mark_outside_comments_hides_no_table(before):
+    rows = parse_table_rows(f"<html>{before}<table id='t'><tr><td>1</td></tr></table></html>")
+    assert [r[5] for r in rows] == [["1"]]
+
+
+def test_tables_before_an_unclosed_comment_are_kept():
+    rows = parse_table_rows("<table><tr><td>1</td></tr></table><!-- <table><tr><td>2</td></tr></table>")
+    assert [r[5] for r in rows] == [["1"]]

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 from pyspark.sql import functions as F
 
 from panelkit.plans import backtests as bt
@@ -42,7 +42,7 @@ def test_name_variants(lines, medium):
 
 
 def test_distinct_players_approx(lines, medium):
-    from conftest import duck
+    from table_checks import duck
     est = pr.distinct_players_approx(lines).toPandas()
     exact = duck(medium).sql("SELECT lg, season, count(*) AS lines, count(DISTINCT player_id) AS exact "
                              "FROM stat_lines GROUP BY 1, 2").df()

@@ -1,4 +1,4 @@
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 
 from panelkit.plans import panel, profiles
 

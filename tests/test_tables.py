@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_matches_sql, frames_match
+from table_checks import assert_matches_sql, frames_match
 
 from panelkit.plans import boxscores, exports, honours, pages, panel
 from panelkit.plans.panel import PANEL_SQL, load_panel
