@@ -10,17 +10,19 @@ their total, unscaled.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from panelkit.operators.kmeans import assign_clusters, fit_grouped_kmeans, sse_table
+from panelkit.operators.kmeans import KMeansModels, assign_clusters, assign_models, fit_grouped_kmeans, sse_table
 from panelkit.operators.knee import knee_points
+from panelkit.operators.silhouette import silhouettes
 from panelkit.plans.panel import load_panel
 from panelkit.plans.profiles import early_profile, horizon_profile, projected_profile, veteran_profile
 from panelkit.schema import AWARD_COUNT_COLUMNS, PROFILE_METRICS
 from panelkit.sources import read_table, run_dir
 from panelkit.sources.csv import read_csv, write_csv
+from panelkit.sources.locations import stored
 
 FEATURES = PROFILE_METRICS + ["hof"] + AWARD_COUNT_COLUMNS + ["total_awards"]
 SWEEP_KS = list(range(2, 11))
@@ -48,36 +50,92 @@ def grouped_kmeans(profile: DataFrame, k: int = 5, restarts: int = 10, seed: int
     return labelled.select("player_id", "pos", _k_of_position(ks).alias("k"), "cluster")
 
 
+def centroids_at_knees(models: KMeansModels, curve: DataFrame, group: str) -> dict:
+    """The centroids of each group at the knee of its SSE curve."""
+    knees = knee_points(curve, group, "k", "sse").collect()
+    return {r[group]: models.centroids[r[group], r["knee_k"]] for r in knees}
+
+
 def auto_cluster(profile: DataFrame, restarts: int = 10, seed: int = 42) -> DataFrame:
     """Sweep k per position, take the knee, and label each player.
 
-    Reports player_id, cluster, the four reported metrics, pos and the k used.
-    The profile columns are persisted (memory and disk) so the fit and the
-    labelling read one computation of the profile.
+    Reports player_id, cluster, the four reported metrics, pos and the k used. The profile is stored, so
+    that the fit and the labels read one computation of it.
     """
-    profile = profile.select("player_id", "pos", *FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    models, curve = kmeans_sweep(profile, restarts=restarts, seed=seed)
-    knees = {r["pos"]: r["knee_k"] for r in knee_points(curve, "pos", "k", "sse").collect()}
-    chosen = {g: models.centroids[(g, k)] for g, k in knees.items() if (g, k) in models.centroids}
+    profile = stored(profile.select("player_id", "pos", *FEATURES), "profile")
+    chosen = centroids_at_knees(*kmeans_sweep(profile, restarts=restarts, seed=seed), "pos")
     labelled = assign_clusters(profile, "pos", FEATURES, chosen)
     return labelled.select("player_id", F.col("cluster").cast("long"), *REPORTED, "pos",
-                           _k_of_position(knees).alias("k"))
+                           _k_of_position({pos: len(c) for pos, c in chosen.items()}).alias("k"))
+
+
+def both_rounds(early: DataFrame, horizon: DataFrame) -> DataFrame:
+    """The profiles of both rounds, 'five' and 'ten', in one stored table; ``current`` is null in the first."""
+    columns = ["player_id", "pos", *FEATURES]
+    return stored(early.select(F.lit("five").alias("round"), *columns, F.lit(None).cast("int").alias("current"))
+                  .union(horizon.select(F.lit("ten"), *columns, "current")), "profiles")
+
+
+def _round_and_position() -> Column:
+    return F.struct("round", "pos")
+
+
+def _sweep_rounds(profiles: DataFrame, restarts: int, seed: int) -> tuple[KMeansModels, DataFrame]:
+    """Fit every k for each position of both rounds at once; the groups are (round, pos)."""
+    group = _round_and_position()
+    models = fit_grouped_kmeans(profiles, group, "player_id", FEATURES, SWEEP_KS, restarts=restarts, seed=seed)
+    return models, sse_table(profiles.sparkSession, models, "cell", profiles.select(group.alias("cell")).schema["cell"].dataType)
 
 
 def cluster_comparison(early: DataFrame, horizon: DataFrame, restarts: int = 10, seed: int = 42) -> DataFrame:
     """Each player's cluster, reported metrics and position in both rounds,
     plus ``current`` (1 for active players whose ten seasons are projected).
-    Players present in only one round drop out. The horizon profile, which
-    carries the forecasts, is persisted so it is computed once."""
-    horizon = horizon.persist(StorageLevel.MEMORY_AND_DISK)
-    five = auto_cluster(early, restarts, seed).drop("k")
-    ten = auto_cluster(horizon, restarts, seed).drop("k")
-    current = horizon.select("player_id", "current")
-    ten = ten.withColumnsRenamed({c: f"{c}_ten" for c in ten.columns if c != "player_id"})
-    five = five.withColumnsRenamed({c: f"{c}_five" for c in five.columns if c != "player_id"})
-    both = ten.join(five, "player_id").join(current, "player_id")
-    return both.select("player_id", "cluster_ten", *[f"{m}_ten" for m in REPORTED], "pos_ten",
-                       "cluster_five", *[f"{m}_five" for m in REPORTED], "pos_five", "current")
+    Players present in only one round drop out."""
+    profiles = both_rounds(early, horizon)
+    chosen = centroids_at_knees(*_sweep_rounds(profiles, restarts, seed), "cell")
+    five, ten = (
+        assign_clusters(profiles.filter(F.col("round") == name), _round_and_position(), FEATURES, chosen)
+        .select("player_id", F.col("cluster").cast("long").alias(f"cluster_{name}"), *[F.col(m).alias(f"{m}_{name}") for m in REPORTED],
+                F.col("pos").alias(f"pos_{name}"), *(["current"] if name == "ten" else [])) for name in ("five", "ten"))
+    return ten.join(five, "player_id").select(
+        "player_id", "cluster_ten", *[f"{m}_ten" for m in REPORTED], "pos_ten",
+        "cluster_five", *[f"{m}_five" for m in REPORTED], "pos_five", "current")
+
+
+SWEEP_SILHOUETTE_SCHEMA = ("round string, pos string, k int, players long, centroids array<array<double>>, sse double, "
+                           "silhouette double")
+
+
+def sweep_silhouette(early: DataFrame, horizon: DataFrame, restarts: int = 10, seed: int = 42) -> DataFrame:
+    """Every clustering of the k sweep in both rounds, with its centroids, SSE and silhouette.
+
+    The distances between players are computed once for all values of k. Groups of fewer distinct players
+    than k have no clustering at that k.
+    """
+    profiles = both_rounds(early, horizon)
+    models, _ = _sweep_rounds(profiles, restarts, seed)
+    names = {f"k{k}": k for k in SWEEP_KS}
+    labelled = assign_models(profiles, _round_and_position(), FEATURES,
+                             {name: {g: c for (g, kk), c in models.centroids.items() if kk == k} for name, k in names.items()})
+    scores = {(r["name"], names[r["labelling"]]): r["silhouette"]
+              for r in silhouettes(labelled, _round_and_position(), "player_id", FEATURES, list(names)).collect()}
+    rows = [(*g, k, int(models.sizes[g, k].sum()), c.tolist(), models.sse[g, k], scores[g, k])
+            for (g, k), c in models.centroids.items() if k in SWEEP_KS]
+    return profiles.sparkSession.createDataFrame(rows, SWEEP_SILHOUETTE_SCHEMA)
+
+
+def kmeans_fixed_start(profile: DataFrame, ks=SWEEP_KS) -> DataFrame:
+    """The clusters of each position and k from evenly spaced starting players, which any run reproduces.
+
+    Players are ordered by minutes played and id; cluster i of k starts at the player (2i + 1) / 2k of the
+    way. One row per cluster: its players, centroid and squared distances.
+    """
+    models = fit_grouped_kmeans(profile, "pos", "player_id", FEATURES, ks, spaced=True)
+    rows = [(pos, k, i, int(models.sizes[pos, k][i]), c.tolist(), float(models.errors[pos, k][i]))
+            for (pos, k), centroids in models.centroids.items() for i, c in enumerate(centroids)]
+    schema = T.StructType([profile.schema["pos"], *T.StructType.fromDDL(
+        "k int, cluster int, players long, centroid array<double>, sse double")])
+    return profile.sparkSession.createDataFrame(rows, schema)
 
 
 # Column names of the exported comparison, as the dashboard reads them.
@@ -134,3 +192,13 @@ def run_cluster_comparison(spark: SparkSession, root: str) -> DataFrame:
 def run_results_export(spark: SparkSession, root: str) -> DataFrame:
     panel, early, horizon = _profiles(spark, root)
     return export_comparison(spark, cluster_comparison(early, horizon), panel, run_dir(spark, "results-csv"))
+
+
+def run_sweep_silhouette(spark: SparkSession, root: str) -> DataFrame:
+    _, early, horizon = _profiles(spark, root)
+    return sweep_silhouette(early, horizon)
+
+
+def run_kmeans_fixed_start(spark: SparkSession, root: str) -> DataFrame:
+    _, early, _ = _profiles(spark, root)
+    return kmeans_fixed_start(early)

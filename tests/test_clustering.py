@@ -113,13 +113,115 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert again.sse[("a", 3)] == pytest.approx(models.sse[("a", 3)])
 
 
-def test_auto_cluster_and_comparison(spark, profiles):
-    early, horizon = profiles
+def plain_kmeans(x, centroids):
+    """Assigns and moves until nothing changes; returns (centroids, sizes, squared distances) by cluster."""
+    before = None
+    for _ in range(300):
+        apart = ((x[:, None] - centroids) ** 2).sum(axis=2)
+        labels = apart.argmin(axis=1)
+        centroids = np.array([x[labels == i].mean(axis=0) if (labels == i).any() else c for i, c in enumerate(centroids)])
+        if before is not None and (labels == before).all():
+            break
+        before = labels
+    apart = ((x - centroids[labels]) ** 2).sum(axis=1)
+    return centroids, [(labels == i).sum() for i in range(len(centroids))], [apart[labels == i].sum() for i in range(len(centroids))]
+
+
+def test_both_ways_of_training_give_the_same_models(spark):
+    rng = np.random.default_rng(1)
+    rows = [(g, i, *map(float, rng.normal(size=2) * 50)) for g in ("a", "b", None) for i in range(80)]
+    df = spark.createDataFrame(rows, "g string, key long, x double, y double")
+    for spaced in (False, True):
+        inside = fit_grouped_kmeans(df, "g", "key", ["x", "y"], [2, 3, 7], restarts=3, spaced=spaced)
+        passes = fit_grouped_kmeans(df.repartition(5), "g", "key", ["x", "y"], [2, 3, 7], restarts=3, spaced=spaced, points_per_task=0)
+        assert inside.centroids.keys() == passes.centroids.keys() and len(inside.centroids) == 9
+        for m, c in inside.centroids.items():
+            assert (c == passes.centroids[m]).all()
+            assert inside.iterations[m] == passes.iterations[m] and inside.converged[m]
+            assert inside.errors[m] == pytest.approx(passes.errors[m]) and (inside.sizes[m] == passes.sizes[m]).all()
+
+
+def test_fixed_starts_can_be_reproduced(profiles):
+    early = profiles[0]
+    found = {(r.pos, r.k, r.cluster): r for r in clustering.kmeans_fixed_start(early.repartition(7)).collect()}
+    again = clustering.kmeans_fixed_start(early.orderBy("ws")).collect()
+    assert {(r.pos, r.k, r.cluster): r.centroid for r in again} == {m: r.centroid for m, r in found.items()}
+    table, seen = early.toPandas().sort_values(["mp", "player_id"]), 0
+    for pos in set(table["pos"]):
+        part = table[table["pos"].isna()] if pos is None else table[table["pos"] == pos]
+        x = part[clustering.FEATURES].to_numpy(dtype=float)
+        for k in [k for k in range(2, 11) if k <= len(x)]:
+            start = x[[(2 * i + 1) * len(x) // (2 * k) for i in range(k)]]
+            for i, (c, n, sse) in enumerate(zip(*plain_kmeans(x, start))):
+                row = found[pos, k, i]
+                assert row.centroid == pytest.approx(c.tolist()) and row.players == n and row.sse == pytest.approx(sse, abs=1e-6)
+                seen += 1
+    assert seen == len(found)
+
+
+@pytest.fixture(scope="module")
+def clustered(profiles):
+    """The k-means comparison under the names that the reports use."""
+    both = clustering.cluster_comparison(*profiles, restarts=2)
+    return both.withColumnsRenamed({"cluster_five": "label_five", "cluster_ten": "label_ten"}).cache()
+
+
+def test_every_player_is_in_the_nearest_cluster(profiles, clustered):
+    early, horizon = (p.toPandas().set_index("player_id") for p in profiles)
+    both = clustered.toPandas().set_index("player_id")
+    assert set(both.index) == set(early.index) & set(horizon.index)
+    for name, profile in (("five", early), ("ten", horizon)):
+        x, groups = profile.loc[both.index, clustering.FEATURES].astype(float), both.groupby([f"pos_{name}", f"label_{name}"], dropna=False)
+        means = {g: x.loc[rows].mean().to_numpy() for g, rows in groups.groups.items()}
+        near = 0
+        for player, row in both.iterrows():
+            own = means[row[f"pos_{name}"], row[f"label_{name}"]]
+            point = x.loc[player].to_numpy()
+            near += all(((point - own) ** 2).sum() <= ((point - c) ** 2).sum() + 1e-6
+                        for (pos, _), c in means.items() if pos == row[f"pos_{name}"])
+        # means of the players that are in both rounds; those of the ten-season round are its centroids
+        assert near >= (0.99 if name == "ten" else 0.7) * len(both)
+
+
+def test_auto_cluster_labels_everyone(profiles):
+    early = profiles[0]
     labelled = clustering.auto_cluster(early, restarts=2)
-    assert labelled.count() == early.count()
-    assert labelled.filter(F.col("cluster").isNull() & F.col("pos").isNotNull()).count() == 0
-    both = clustering.cluster_comparison(early, horizon, restarts=2)
-    assert both.count() == early.join(horizon, "player_id").count()
+    assert labelled.count() == early.count() and labelled.filter("cluster is null or cluster >= k").count() == 0
+
+
+def test_reports_over_the_real_clusters(spark, clustered, tmp_path):
+    rows = dashboard.cluster_dashboard_reports(clustered, str(tmp_path)).toPandas()
+    assert len(rows) == clustered.count()
+    key = {r: [f"pos_{r}", f"label_{r}"] for r in ("five", "ten")}
+    for columns, size in ((key["five"], "size_five"), (key["ten"], "size_ten"), (key["five"] + key["ten"], "stayed_together")):
+        assert (rows.groupby(columns, dropna=False)["player_id"].transform("count") == rows[size]).all()
+    sizes, moves, peers = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("sizes", "moves", "peers"))
+    assert sizes.groupBy("round").agg(F.sum("players")).orderBy("round").collect() == [("five", len(rows)), ("ten", len(rows))]
+    assert moves.agg(F.sum("players")).first()[0] == len(rows)
+    selected = rows[rows["player_id"] == rows.loc[rows["current"] == 1, "player_id"].min()].iloc[0]
+    counts = {r["round"]: r["count"] for r in peers.groupBy("round").count().collect()}
+    assert counts == {"five": selected["size_five"], "ten": selected["size_ten"]}
+
+
+def test_only_whole_combinations_are_excluded(spark):
+    cmp = spark.createDataFrame([(1, "C", "C"), (2, "C", None), (3, "PG", "SG"), (4, "C", "C")], "player_id long, pos_five string, pos_ten string")
+    listed = spark.createDataFrame(
+        [("positions", 1, "C", "C"), ("positions", 1, "C", "C"), ("positions", 2, "C", None), ("positions", 3, "PG", "C"),
+         ("positions", None, "C", "C"), ("panel", 4, "C", "C")], "scope string, player_id long, pos_five string, pos_ten string")
+    assert [r.player_id for r in dashboard.without_excluded_positions(cmp, listed).orderBy("player_id").collect()] == [3, 4]
+
+
+def test_silhouettes_of_the_sweep_equal_those_of_each_clustering(profiles):
+    early, horizon = profiles
+    rows = clustering.sweep_silhouette(early, horizon, restarts=2).collect()
+    assert {(r["round"], r.k) for r in rows} == {(name, k) for name in ("five", "ten") for k in range(2, 11)}
+    for name, profile, k in (("five", early, 3), ("ten", horizon, 8)):
+        chosen = {r.pos: np.array(r.centroids) for r in rows if r["round"] == name and r.k == k}
+        labelled = assign_clusters(profile, "pos", clustering.FEATURES, chosen)
+        expected = {r.pos: r for r in silhouette_by_group(labelled, "pos", "player_id", clustering.FEATURES, "cluster").collect()}
+        for r in rows:
+            if r["round"] == name and r.k == k:
+                assert r.players == expected[r.pos].points and r.silhouette == pytest.approx(expected[r.pos].silhouette)
 
 
 def test_small_and_null_groups_are_clustered(spark):
