@@ -10,7 +10,7 @@ the shingles in which the sets differ. Similar sets therefore agree in many part
 3. The rest are verified on their whole sets.
 
 A part that many sets have, such as one from a shared passage, first joins each set to a few others of
-its group only. What that leaves apart is compared in blocks (``crowded_pairs``), so no link is lost.
+its group only. What that leaves apart is compared in blocks (``crowded_links``), so no link is lost.
 Copies are first reduced to one representative, so that they cost no pairs at all.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.columns import with_text_columns
-from panelkit.llm.words import WHITE_SPACE, WordHasher, mix, shingles, text_chunks
+from panelkit.llm.words import WHITE_SPACE, WordHasher, lookup, mix, shingles, text_chunks
 from panelkit.sources.locations import run_dir
 from panelkit.sources.tables import read_table
 
@@ -125,10 +125,7 @@ def verify_pairs(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> Data
             .mapInArrow(_sketch_filter, "a long, b long"))
     near = _stored(near, "near-pairs")
     needed = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = with_text_columns(
-        docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), "shingles array<long>",
-        lambda: lambda texts: [pa.array([s.view(np.int64) for s in _distinct_shingles(texts)], pa.list_(pa.int64()))],
-        keep_text=False)
+    sets = _whole_sets(docs, needed)
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .where(100 * shared >= 100 * SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
@@ -165,14 +162,17 @@ def connect(links: DataFrame) -> DataFrame:
         before = state
 
 
-def _pairs_of_block(sets: pa.Table) -> pa.Table:
-    """Pairs of sets in different components whose sizes and parity bits allow the similarity.
+def _links_of_block(sets: pa.Table) -> pa.Table:
+    """Links that join components of the sets in a block, at most one for each component less one.
 
-    ``sets`` holds the blocks ``low`` and ``high`` of a group: pairs between them, or within the one.
+    ``sets`` holds the blocks ``low`` and ``high`` of a group: pairs between them, or within the one. Pairs
+    of a component are never compared, and those that the parity bits allow are verified on the whole sets.
     """
-    sets = sets.sort_by("n_shingles")
-    ids, roots, sizes, block = (sets[c].to_numpy() for c in ("doc_id", "root", "n_shingles", "block"))
+    sets = sets.sort_by("n_shingles").combine_chunks()
+    ids, roots, sizes, block = (sets[c].to_numpy().copy() for c in ("doc_id", "root", "n_shingles", "block"))
     bits = [np.frombuffer(b, np.uint64) for b in sets["bits"].to_pylist()]
+    values = sets["shingles"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
     between = sets["low"][0] != sets["high"][0]
     ends = np.searchsorted(sizes, np.floor(sizes / SIMILARITY), "right")
     first, table, found = 0, np.zeros((0, 0), np.uint64), [np.zeros((2, 0), np.int64)]
@@ -188,17 +188,35 @@ def _pairs_of_block(sets: pa.Table) -> pa.Table:
         others = i + 1 + np.flatnonzero(apart)
         distance = np.bitwise_count(table[others - first] ^ table[i - first]).sum(axis=1, dtype=np.int64)
         others = others[distance <= (sizes[others] + sizes[i]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9]
-        found.append(np.stack([np.full(len(others), ids[i]), ids[others]]))
+        if not len(others):
+            continue
+        own, counts = values[starts[i]: starts[i + 1]], sizes[others]
+        before = np.cumsum(counts) - counts
+        compared = values[np.arange(counts.sum()) + np.repeat(starts[others] - before, counts)]
+        shared = np.add.reduceat(lookup(own, compared) >= 0, before, dtype=np.int64)
+        for other in others[100 * shared >= 100 * SIMILARITY * (counts + sizes[i] - shared)]:
+            if roots[other] != roots[i]:
+                roots[roots == roots[other]] = roots[i]
+                found.append(np.array([[ids[i]], [ids[other]]]))
     a, b = np.concatenate(found, axis=1)
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
-def crowded_pairs(first: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Candidates (a, b) among sets that are still apart and meet only in groups of many sets.
+def _whole_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the texts whose ids are ``needed``; the shingles are sorted as unsigned numbers."""
+    return with_text_columns(
+        docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), "shingles array<long>",
+        lambda: lambda texts: [pa.array([s.view(np.int64) for s in _distinct_shingles(texts)], pa.list_(pa.int64()))],
+        keep_text=False)
+
+
+def crowded_links(first: DataFrame, members: DataFrame, roots: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) among sets that are still apart and meet only in groups of many sets.
 
     Such a pair shares all its common parts with groups that hold several components. Sets with too few
     of these parts are done. The others keep the rarest ones, as many as it takes for every similar pair
-    to have one in common, and are compared there block by block.
+    to have one in common, and are compared there block by block. Only links that join components leave a
+    block, so the result grows with the sets and not with their pairs.
     """
     crowded = members.where("crowded is not null").select(F.col("crowded").alias("key")).distinct()
     parts = (first.select("doc_id", "n_shingles", F.explode("parts").alias("key")).join(crowded, "key")
@@ -215,12 +233,13 @@ def crowded_pairs(first: DataFrame, members: DataFrame, roots: DataFrame) -> Dat
 
     blocks = (rarest.groupBy("key").agg(F.ceil(F.sum(F.col("n_shingles") + SET_COST) / BLOCK_SHINGLES).cast("int").alias("blocks"),
                                         several.alias("several")).where("several").drop("several"))
-    placed = (rarest.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-              .join(first.select("doc_id", "bits"), "doc_id")
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    placed = rarest.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    placed = _stored(placed, "placed-sets")
+    sets = _whole_sets(docs, placed.select("doc_id").distinct()).join(first.select("doc_id", "bits"), "doc_id")
+    placed = placed.join(sets, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return (placed.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                          "block", "doc_id", "root", "n_shingles", "bits")
-            .groupBy("key", "low", "high").applyInArrow(_pairs_of_block, "a long, b long").distinct())
+                          "block", "doc_id", "root", "n_shingles", "bits", "shingles")
+            .groupBy("key", "low", "high").applyInArrow(_links_of_block, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -250,9 +269,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = (pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
              .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
     roots = connect(links.union(verify_pairs(apart, first, docs)))
-    crowded = _stored(crowded_pairs(first, members, roots), "crowded-pairs")
+    crowded = _stored(crowded_links(first, members, roots, docs), "crowded-links")
     if not crowded.isEmpty():
-        roots = connect(roots.toDF("a", "b").union(verify_pairs(crowded, first, docs)))
+        roots = connect(roots.toDF("a", "b").union(crowded))
 
     return (sketches.select("doc_id", "n_shingles", "set_id").join(copies, ["set_id", "n_shingles"], "left")
             .join(roots.toDF("first_id", "root"), "first_id", "left")

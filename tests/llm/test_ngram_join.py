@@ -1,6 +1,10 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
+from panelkit.llm import ngram_join
 from panelkit.llm.ngram_join import near_duplicates
 
 
@@ -58,3 +62,15 @@ def test_links_inside_large_groups_are_found(spark):
     assert len({root for _, root in expected.values()}) > 20
     found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+
+
+def test_a_block_returns_fewer_links_than_sets():
+    """Made-up near copies of two texts: every pair of a text's copies is similar."""
+    texts = [" ".join([*[f"{base}{i}" for i in range(120)], f"end{k}"]) for base in "ab" for k in range(50)]
+    sets = list(ngram_join._distinct_shingles(pa.array(texts)))
+    n = len(sets)
+    block = pa.table({"low": [0] * n, "high": [0] * n, "block": [0] * n, "doc_id": np.arange(n) + 7, "root": np.arange(n) + 7,
+                      "n_shingles": [len(s) for s in sets], "bits": [ngram_join.sketch_set(s)[3] for s in sets],
+                      "shingles": [s.view(np.int64) for s in sets]})
+    links = ngram_join._links_of_block(block).to_pylist()
+    assert len(links) == n - 2 and all((r["a"] - 7) // 50 == (r["b"] - 7) // 50 for r in links)
