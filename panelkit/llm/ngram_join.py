@@ -162,20 +162,17 @@ def connect(links: DataFrame) -> DataFrame:
         before = state
 
 
-def _links_of_block(sets: pa.Table) -> pa.Table:
-    """Links that join components of the sets in a block, at most one for each component less one.
+def _candidates_of_block(sets: pa.Table, roots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row, the later ones that its size and parity bits allow to be similar and whose root differs.
 
-    ``sets`` holds the blocks ``low`` and ``high`` of a group: pairs between them, or within the one. Pairs
-    of a component are never compared, and those that the parity bits allow are verified on the whole sets.
+    ``sets`` is sorted by size and holds the blocks ``low`` and ``high`` of a group: pairs between them, or
+    within the one. ``roots`` may change in the meantime.
     """
-    sets = sets.sort_by("n_shingles").combine_chunks()
-    ids, roots, sizes, block = (sets[c].to_numpy().copy() for c in ("doc_id", "root", "n_shingles", "block"))
+    sizes, block = (sets[c].to_numpy() for c in ("n_shingles", "block"))
     bits = [np.frombuffer(b, np.uint64) for b in sets["bits"].to_pylist()]
-    values = sets["shingles"].combine_chunks().flatten().to_numpy().view(np.uint64)
-    starts = np.concatenate([[0], np.cumsum(sizes)])
     between = sets["low"][0] != sets["high"][0]
     ends = np.searchsorted(sizes, np.floor(sizes / SIMILARITY), "right")
-    first, table, found = 0, np.zeros((0, 0), np.uint64), [np.zeros((2, 0), np.int64)]
+    first, table = 0, np.zeros((0, 0), np.uint64)
     for i, end in enumerate(ends):
         apart = roots[i + 1: end] != roots[i]
         if between:
@@ -188,8 +185,33 @@ def _links_of_block(sets: pa.Table) -> pa.Table:
         others = i + 1 + np.flatnonzero(apart)
         distance = np.bitwise_count(table[others - first] ^ table[i - first]).sum(axis=1, dtype=np.int64)
         others = others[distance <= (sizes[others] + sizes[i]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9]
-        if not len(others):
-            continue
+        if len(others):
+            yield i, others
+
+
+PLACED = "key long, low int, high int, block int, doc_id long, root long, n_shingles long"
+
+
+def _sets_with_candidates(sets: pa.Table) -> pa.Table:
+    """The sets of a block that have a candidate in it; only these are compared as a whole."""
+    sets = sets.sort_by("n_shingles")
+    kept = np.zeros(len(sets), bool)
+    for i, others in _candidates_of_block(sets, sets["root"].to_numpy()):
+        kept[i] = kept[others] = True
+    return sets.filter(pa.array(kept)).drop_columns("bits")
+
+
+def _links_of_block(sets: pa.Table) -> pa.Table:
+    """Links that join components of the sets in a block, at most one for each component less one.
+
+    Pairs of a component are never compared; the other candidates are verified on the whole sets.
+    """
+    sets = sets.sort_by("n_shingles").combine_chunks()
+    ids, roots, sizes = (sets[c].to_numpy().copy() for c in ("doc_id", "root", "n_shingles"))
+    values = sets["shingles"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    found = [np.zeros((2, 0), np.int64)]
+    for i, others in _candidates_of_block(sets, roots):
         own, counts = values[starts[i]: starts[i + 1]], sizes[others]
         before = np.cumsum(counts) - counts
         compared = values[np.arange(counts.sum()) + np.repeat(starts[others] - before, counts)]
@@ -233,13 +255,16 @@ def crowded_links(first: DataFrame, members: DataFrame, roots: DataFrame, docs:
 
     blocks = (rarest.groupBy("key").agg(F.ceil(F.sum(F.col("n_shingles") + SET_COST) / BLOCK_SHINGLES).cast("int").alias("blocks"),
                                         several.alias("several")).where("several").drop("several"))
-    placed = rarest.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    placed = _stored(placed, "placed-sets")
-    sets = _whole_sets(docs, placed.select("doc_id").distinct()).join(first.select("doc_id", "bits"), "doc_id")
-    placed = placed.join(sets, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return (placed.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                          "block", "doc_id", "root", "n_shingles", "bits", "shingles")
-            .groupBy("key", "low", "high").applyInArrow(_links_of_block, "a long, b long"))
+    bits = first.select("doc_id", "bits")
+    placed = (rarest.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                      "block", "doc_id", "root", "n_shingles").join(bits, "doc_id"))
+    in_block = ["key", "low", "high"]
+    near = _stored(placed.select(*[c.split()[0] for c in PLACED.split(", ")], "bits").groupBy(*in_block)
+                   .applyInArrow(_sets_with_candidates, PLACED), "crowded-sets")
+    sets = _whole_sets(docs, near.select("doc_id").distinct())
+    return near.join(bits, "doc_id").join(sets, "doc_id").groupBy(*in_block).applyInArrow(_links_of_block, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
