@@ -10,6 +10,8 @@ tenure numbers each player's seasons from 1.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,13 @@ from panelkit.operators.windows import keep_top_row, tenure_index
 from panelkit.schema import LINE_METRICS, PANEL_COLUMNS, PANEL_SCHEMA
 from panelkit.sources import read_table, run_dir
 
-def parse_lines(lines: DataFrame, key: str = "player_id") -> DataFrame:
-    """Lines with a key, numbers parsed (blank or non-numeric -> null), spacers dropped."""
+
+def parse_lines(lines: DataFrame, key: str = "player_id", keep: Iterable[str] = ()) -> DataFrame:
+    """Lines with a key, numbers parsed (blank or non-numeric -> null), spacers dropped; also the columns ``keep``."""
     return lines.filter(F.col(key).isNotNull()).select(
         key, "season", "line_id", "player", "pos", "tm",
         parse_number("age").alias("age"), parse_number("g").alias("g"),
-        *[parse_number(m).alias(m) for m in LINE_METRICS],
+        *[parse_number(m).alias(m) for m in LINE_METRICS], *keep,
     )
 
 

@@ -1,3 +1,4 @@
+import pytest
 from table_checks import assert_matches_sql, frames_match
 from pyspark.sql import functions as F
 
@@ -21,34 +22,50 @@ def _split_copy(spark, df, name, parts):
 def test_upsert_equals_batch_build(spark, small):
     lines = read_table(spark, small, "stat_lines")
     path = run_dir(spark, "test-store")
-    out = upsert_daily(spark, lines, path, days_per_commit=40, compact_every=3)
+    out = upsert_daily(spark, lines, path)
     assert_matches_sql(out, PANEL_SQL, small, ["player_id", "season"])
-    commits = len(PanelStore(spark, path).commits())
-    again = upsert_daily(spark, lines, path, days_per_commit=40)
-    assert len(PanelStore(spark, path).commits()) == commits
-    assert_matches_sql(again, PANEL_SQL, small, ["player_id", "season"])
+    store = PanelStore(spark, path)
+    commits = len(store.commits())
+    assert commits == lines.select(F.to_date("fetched_at")).distinct().count() + 1  # one a day, and the whole table
+    upsert_daily(spark, lines, path)
+    assert len(store.commits()) == commits
 
 
-def test_upsert_resumes_after_stop(spark, small):
-    lines = read_table(spark, small, "stat_lines")
+def test_every_day_leaves_the_panel_of_the_lines_so_far(spark, small):
+    """Stops and resumes after single days and after several."""
+    lines = read_table(spark, small, "stat_lines").filter("player_id % 10 = 1").cache()
     days = sorted(r[0] for r in lines.select(F.to_date("fetched_at")).distinct().collect())
     path = run_dir(spark, "test-store-resume")
-    upsert_daily(spark, lines, path, days_per_commit=25, stop_after_day=days[len(days) // 2])
-    out = upsert_daily(spark, lines, path, days_per_commit=25)
-    assert_matches_sql(out, PANEL_SQL, small, ["player_id", "season"])
-
-
-def test_upsert_one_day_at_a_time(spark, small):
-    lines = read_table(spark, small, "stat_lines")
-    few = lines.join(lines.filter("player_id is not null").select("player_id").distinct()
-                     .orderBy("player_id").limit(6), "player_id", "left_semi")
-    path = run_dir(spark, "test-store-daily")
-    out = upsert_daily(spark, few, path, days_per_commit=1, compact_every=5)
-    expected = build_panel(few).toPandas()
-    problems = frames_match(out.toPandas(), expected, ["player_id", "season"])
-    assert not problems, problems
+    for day in (days[0], days[1], days[7], days[30]):
+        out = upsert_daily(spark, lines, path, stop_after_day=day)
+        expected = build_panel(lines.filter(F.to_date("fetched_at") <= F.lit(day)))
+        problems = frames_match(out.toPandas(), expected.toPandas(), ["player_id", "season"])
+        assert not problems, problems
     store = PanelStore(spark, path)
-    assert store.upsert_lines(few, store.commits()[-1]["label"]) is False
+    labels = store.labels()
+    assert store.upsert_lines(lines, f"through={days[7]}") is False and store.labels() == labels
+
+
+def test_a_stop_between_commits_loses_and_doubles_nothing(spark, small, monkeypatch):
+    lines = read_table(spark, small, "stat_lines").filter("player_id % 10 = 2").cache()
+    days = sorted(r[0] for r in lines.select(F.to_date("fetched_at")).distinct().collect())[:6]
+    path, commit, made = run_dir(spark, "test-store-stop"), PanelStore._commit, []
+
+    def stopping(self, *args, **kwargs):
+        if len(made) == 3:
+            raise KeyboardInterrupt
+        made.append(args)
+        commit(self, *args, **kwargs)
+
+    monkeypatch.setattr(PanelStore, "_commit", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        upsert_daily(spark, lines, path, stop_after_day=days[-1])
+    monkeypatch.setattr(PanelStore, "_commit", commit)
+    for done in (days[2], days[-1]):
+        expected = build_panel(lines.filter(F.to_date("fetched_at") <= F.lit(done)))
+        problems = frames_match(PanelStore(spark, path).current().toPandas(), expected.toPandas(), ["player_id", "season"])
+        assert not problems, problems
+        upsert_daily(spark, lines, path, stop_after_day=days[-1])
 
 
 def test_panel_stream_and_restart(spark, small):
