@@ -31,14 +31,17 @@ TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.I)
 
 # How freely a text may be reused, from 0 (not at all, or unknown) to 1.
 FREEDOM = {
-    "mit": 1.0, "bsd": 1.0, "apache-2": 1.0, "public-domain": 1.0, "cc-by": 0.9, "mpl": 0.6, "lgpl": 0.5, "gpl": 0.4,
+    "mit": 1.0, "bsd": 1.0, "isc": 1.0, "zlib": 1.0, "apache-2": 1.0, "public-domain": 1.0, "cc-by": 0.9, "mpl": 0.6, "lgpl": 0.5, "gpl": 0.4,
     "agpl": 0.3, "cc-by-nc": 0.2, "all-rights-reserved": 0.0,
 }
 # Beginnings of identifiers in tags and the labels they stand for, longer ones first.
 IDENTIFIERS = [
     ("apache-2", "apache-2"), ("cc-by-nc", "cc-by-nc"), ("cc-by", "cc-by"), ("cc0", "public-domain"), ("agpl", "agpl"),
-    ("lgpl", "lgpl"), ("gpl", "gpl"), ("mpl", "mpl"), ("bsd", "bsd"), ("mit", "mit"),
+    ("lgpl", "lgpl"), ("gpl", "gpl"), ("mpl", "mpl"), ("bsd", "bsd"), ("mit", "mit"), ("isc", "isc"), ("zlib", "zlib"),
+    ("unlicense", "public-domain"),
 ]
+# Other identifiers have a digit or a hyphen, unlike most words of prose.
+IDENTIFIER = re.compile(r"(?=[a-z.]*[0-9-])[a-z0-9][a-z0-9.+-]*")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 EXCEPTION_BONUS = 0.2
 
@@ -46,10 +49,11 @@ RESULT = "n_words long, n_base long, first_word long, last_word long, base_label
 KINDS = [*[pa.int64()] * 4, *[pa.string()] * 2, pa.float64()]
 
 
-def label_of(identifier: str) -> str:
-    """The label of a licence identifier; an unknown one is its own label."""
-    name = identifier.lower()
-    return next((label for start, label in IDENTIFIERS if name.startswith(start)), name)
+def label_of(token: str) -> str | None:
+    """The label of a licence identifier; an unknown one is its own label, and other text has none."""
+    name = token.lower().strip(".,;:*/<>!-#")
+    known = next((label for start, label in IDENTIFIERS if re.match(rf"{start}(?![a-z])", name)), None)
+    return known or (name if IDENTIFIER.fullmatch(name) else None)
 
 
 def evaluate_expression(text: str) -> tuple[set[str], float]:
@@ -72,10 +76,10 @@ def evaluate_expression(text: str) -> tuple[set[str], float]:
         word = token.lower()
         if operand_next and word == "(":
             waiting.append(word)
-        elif operand_next and word not in PRECEDENCE and word != ")":
+        elif operand_next and word not in PRECEDENCE and (label := label_of(token)):
             if not (waiting and waiting[-1] == "with"):
-                labels.add(label_of(token.strip(".,;*/")))
-            values.append(FREEDOM.get(label_of(token), 0.0))
+                labels.add(label)
+            values.append(FREEDOM.get(label, 0.0))
             operand_next = False
         elif not operand_next and word in PRECEDENCE:
             while waiting and PRECEDENCE.get(waiting[-1], 0) >= PRECEDENCE[word]:

@@ -31,7 +31,15 @@ def test_notices_equal_a_plain_search(spark, docs, texts):
     ("MIT", {"mit"}, 1.0), ("MIT OR GPL-3.0", {"mit", "gpl"}, 1.0), ("MIT AND GPL-3.0", {"mit", "gpl"}, 0.4),
     ("GPL-2.0 WITH Classpath-exception-2.0", {"gpl"}, 0.6), ("MIT OR GPL-3.0 AND AGPL-3.0", {"mit", "gpl", "agpl"}, 1.0),
     ("(MIT OR GPL-3.0) AND AGPL-3.0", {"mit", "gpl", "agpl"}, 0.3), ("(MIT", {"mit"}, 1.0), ("OR", set(), 0.0), ("", set(), 0.0),
+    ("see,the LICENSE file", set(), 0.0), ("see the LICENSE file", set(), 0.0), ("-->", set(), 0.0), ("*/", set(), 0.0),
+    ("MIT -->", {"mit"}, 1.0), ("MIT*/", {"mit"}, 1.0), ("mitigation of risks", set(), 0.0), ("OFL-1.1 and more", {"ofl-1.1"}, 0.0),
 ])
 def test_expressions(text, labels, freedom):
     found, value = evaluate_expression(text)
     assert found == labels and value == pytest.approx(freedom)
+
+
+def test_empty_table_and_columns_of_the_same_name(spark):
+    assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    rows = spark.createDataFrame([(None, "under the MIT license", 7, "x")], "doc_id long, text string, labels int, phrase string")
+    assert [(r.labels, r.phrase) for r in scan_licenses(rows).collect()] == [("mit", "x")]
