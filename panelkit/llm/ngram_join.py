@@ -189,7 +189,7 @@ def _candidates_of_block(sets: pa.Table, roots: np.ndarray) -> Iterator[tuple[in
             yield i, others
 
 
-PLACED = "key long, low int, high int, block int, doc_id long, root long, n_shingles long"
+PLACED = "key long, low int, high int, block int, doc_id long, root long, n_shingles long, bits binary"
 
 
 def _sets_with_candidates(sets: pa.Table) -> pa.Table:
@@ -198,7 +198,7 @@ def _sets_with_candidates(sets: pa.Table) -> pa.Table:
     kept = np.zeros(len(sets), bool)
     for i, others in _candidates_of_block(sets, sets["root"].to_numpy()):
         kept[i] = kept[others] = True
-    return sets.filter(pa.array(kept)).drop_columns("bits")
+    return sets.filter(pa.array(kept))
 
 
 def _links_of_block(sets: pa.Table) -> pa.Table:
@@ -250,21 +250,19 @@ def crowded_links(first: DataFrame, members: DataFrame, roots: DataFrame, docs:
     rarest = _stored(
         parts.join(undecided, "key").groupBy("doc_id", "root", "n_shingles", band)
         .agg(F.sort_array(F.collect_list(F.struct("members", "key"))).alias("common"))
-        .withColumn("kept", (F.size("common") - needed + 1).cast("int")).where("kept > 0")
-        .select("doc_id", "root", "n_shingles", F.explode(F.slice("common", F.lit(1), F.col("kept"))["key"]).alias("key")), "common-parts")
+        .withColumn("kept", (F.size("common") - needed + 1).cast("int")).where("kept > 0").join(first.select("doc_id", "bits"), "doc_id")
+        .select("doc_id", "root", "n_shingles", "bits", F.explode(F.slice("common", F.lit(1), F.col("kept"))["key"]).alias("key")), "common-parts")
 
     blocks = (rarest.groupBy("key").agg(F.ceil(F.sum(F.col("n_shingles") + SET_COST) / BLOCK_SHINGLES).cast("int").alias("blocks"),
                                         several.alias("several")).where("several").drop("several"))
-    bits = first.select("doc_id", "bits")
     placed = (rarest.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                      "block", "doc_id", "root", "n_shingles").join(bits, "doc_id"))
+                      "block", "doc_id", "root", "n_shingles", "bits"))
     in_block = ["key", "low", "high"]
-    near = _stored(placed.select(*[c.split()[0] for c in PLACED.split(", ")], "bits").groupBy(*in_block)
-                   .applyInArrow(_sets_with_candidates, PLACED), "crowded-sets")
+    near = _stored(placed.groupBy(*in_block).applyInArrow(_sets_with_candidates, PLACED), "crowded-sets")
     sets = _whole_sets(docs, near.select("doc_id").distinct())
-    return near.join(bits, "doc_id").join(sets, "doc_id").groupBy(*in_block).applyInArrow(_links_of_block, "a long, b long")
+    return near.join(sets, "doc_id").groupBy(*in_block).applyInArrow(_links_of_block, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
