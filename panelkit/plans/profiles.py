@@ -5,7 +5,7 @@ use."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import (
@@ -28,10 +28,14 @@ HORIZON = 10
 
 # --- honours and awards -------------------------------------------------------
 
+def honoree_name(col) -> Column:
+    """A name of the honours table without the role tags that follow it."""
+    return F.trim(replace_tags(first_tokens(F.trim(col), 2), HONOUR_ROLE_TAGS))
+
+
 def honoree_list(hof: DataFrame) -> DataFrame:
     """Honoured players with role tags cleaned off their names."""
-    name = F.trim(replace_tags(first_tokens(F.trim("name"), 2), HONOUR_ROLE_TAGS))
-    return hof.filter(F.col("category") == "Player").select("hof_id", "player_id", name.alias("name"))
+    return hof.filter(F.col("category") == "Player").select("hof_id", "player_id", honoree_name("name").alias("name"))
 
 
 def honoured_ids(hof: DataFrame) -> DataFrame:
@@ -68,14 +72,18 @@ def add_awards(df: DataFrame, awards: DataFrame) -> DataFrame:
 
 # --- profiles -------------------------------------------------------------------
 
-def early_profile(panel: DataFrame, hof: DataFrame, awards: DataFrame, n: int = 5) -> DataFrame:
-    """Means over the first ``n`` seasons (nulls skipped, all-null -> 0), honour
-    flag, award counts and the recoded most frequent position."""
-    rows = first_n_periods(panel, "player_id", n)
-    prof = rows.groupBy("player_id").agg(
+def early_means(panel: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """Means over the first ``n`` seasons (nulls skipped, all-null -> 0) and the
+    recoded most frequent position of everyone who reached ``n``."""
+    return first_n_periods(panel, key, n).groupBy(key).agg(
         F.mode("pos", True).alias("pos"),
         *[F.coalesce(F.avg(m), F.lit(0.0)).alias(m) for m in PROFILE_METRICS],
     ).withColumn("pos", recode("pos", EARLY_POSITION_RECODE))
+
+
+def early_profile(panel: DataFrame, hof: DataFrame, awards: DataFrame, n: int = 5) -> DataFrame:
+    """Early means and position with honour flag and award counts."""
+    prof = early_means(panel, "player_id", n)
     prof = membership_flag(prof, honoured_ids(hof), "player_id", "hof")
     prof = add_awards(prof, awards)
     return prof.select("player_id", "pos", *PROFILE_METRICS, "hof", *AWARD_COUNT_COLUMNS, "total_awards")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.plans import pages
+from panelkit.plans.page_profiles import profiles_from_pages
 from panelkit.schema import WEB_PAGES_SCHEMA
 from panelkit.sources.html import extract_cells, parse_table_rows
 
@@ -142,3 +143,25 @@ def test_a_comment_mark_outside_comments_hides_no_table(before):
 def test_tables_before_an_unclosed_comment_are_kept():
     rows = parse_table_rows("<table><tr><td>1</td></tr></table><!-- <table><tr><td>2</td></tr></table>")
     assert [r[5] for r in rows] == [["1"]]
+
+
+def test_profiles_from_pages(spark):
+    base = "https://archive.example/leagues/ABL_{}_advanced.html?div=D1"
+    seasons = [(base.format(2001 + i), 200, season_page([line("Ann Lée*", 50, str(10 + i)), *([line("Bo", 9)] if i else [])])) for i in range(6)]
+    award = "<html><table id='{}_summary'><tr><th>Player</th><th>n</th></tr>{}</table></html>"
+    ann = "<tr><td>Ann  Lée* (Tie)</td><td> 2 </td></tr>"
+    hof = ("<html><table><tr><th>x</th></tr><tr><th>Year</th></tr>"
+           "<tr><th>1999</th><td>Ann Lée Player</td><td>Player</td><td></td></tr>"
+           "<tr><th>1999</th><td>Bo Coach</td><td>Coach</td><td></td></tr></table></html>")
+    site = "https://archive.example/awards/"
+    found = _pages(spark, seasons + [
+        (site + "mvp.html?div=D1", 200, award.format("mvp", ann.replace("2", "7"))),  # replaced by the next capture
+        (site + "mvp.html?div=D1", 200, award.format("mvp", ann)),
+        (site + "mvp.html?div=D2", 200, award.format("mvp", ann + "<tr><td>Bo</td><td>none</td></tr>")),
+        (site + "roy.html?div=D1", 200, award.format("roy", ann)),
+        (site + "hof.html", 200, hof)])
+    rows = {r.player: r for r in profiles_from_pages(found.union(found.where("page_id = 9"))).collect()}
+    assert sorted(rows) == ["Ann Lée", "Bo"]
+    ann, bo = rows["Ann Lée"], rows["Bo"]
+    assert (ann.pos, ann.per, ann.hof, ann.mvp_count, ann.roy_count, ann.smoy_count, ann.total_awards) == ("SG", 12.0, 1, 4, 2, 0, 6)
+    assert (bo.per, bo.hof, bo.total_awards) == (10.0, 0, 0)
