@@ -51,7 +51,6 @@ def test_honour_odds_are_the_minimum(spark):
     found = {r.player_id: r.probability for r in honour_odds(horizon, ["per", "ws", "bpm"]).collect()}
     assert sorted(found) == list(range(250, 300))
     assert [found[i] for i in range(250, 300)] == pytest.approx(1 / (1 + np.exp(-z[250:] @ w)), abs=1e-6)
-    share = {r.probability for r in honour_odds(horizon, ["bpm"]).collect()}
-    assert share == {pytest.approx(y[:250].mean())}
+    assert [r.probability for r in honour_odds(horizon, ["bpm"]).collect()] == pytest.approx([y[:250].mean()] * 50)
     assert honour_odds(horizon.withColumn("hof", F.lit(0)), ["per"]).count() == 0
 
