@@ -1,15 +1,17 @@
 """Tokenise documents and pack them into training sequences of a fixed capacity.
 
-Harmonic packing: pieces fall into classes by the reciprocal of their length, and a sequence of a
-class holds a fixed number of pieces. The classes here are capacity / 1, / 2, / 4 and so on, and a
-document is cut so that its pieces fill their class's share. Each task packs its own documents, so
-nothing is shuffled, and a task that is run again makes the same sequences.
+Harmonic packing: documents fall into classes by the reciprocal of their length. Class k holds those of
+which k fit in a sequence but not k + 1, and its sequences hold k of them. The room that is left takes
+shorter documents. Each task packs its own documents, so nothing is shuffled, and a task that is run
+again makes the same sequences.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,8 +24,6 @@ from tokenizers import Tokenizer
 from panelkit.sources.tables import read_table
 
 CAPACITY = 2048
-# The smallest share of a sequence; only a document's last piece can leave part of its share empty.
-SMALLEST_SHARE = 8
 END_OF_TEXT = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # How byte-level BPE tokenizers split a text before merging.
@@ -58,75 +58,102 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     return encode
 
 
-def cut_lengths(tokens: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
-    """(length, share) of the pieces of a document: whole sequences, then falling shares of one.
-
-    What remains is rounded up to the smallest share, so at most one piece leaves room, less than
-    that share.
-    """
-    pieces = [(capacity, capacity)] * (tokens // capacity)
-    rest = tokens % capacity
-    share = capacity
-    while rest > 0:
-        if rest > share - SMALLEST_SHARE or share == SMALLEST_SHARE:
-            pieces.append((min(rest, share), share))
-            rest -= share
-        share //= 2
-    return pieces
+class Packer:
+    """Packs token ids into sequences, numbered from ``next_id``; ``pieces`` are rows of PIECES that are final."""
+
+    def __init__(self, capacity: int, next_id: int):
+        self.capacity, self.next_id = capacity, next_id
+        self.classes: dict[int, list[tuple[int, bytes, int]]] = defaultdict(list)
+        self.rooms: list[tuple[int, int]] = []  # (tokens left, sequence), ascending
+        self.free = 0
+        self.pieces: list[tuple] = []
+
+    def _open(self) -> tuple[int, int]:
+        self.next_id += 1
+        return self.capacity, self.next_id - 1
+
+    def _put(self, room: tuple[int, int], doc_id: int, ids: bytes, start: int) -> tuple[int, int]:
+        """Place a document's tokens from ``start``, as many as fit; returns the room that is left."""
+        left, sequence = room
+        total = len(ids) // 4
+        length = min(left, total - start)
+        self.pieces.append((doc_id, start, length, zlib.crc32(ids[4 * start: 4 * (start + length)]), total,
+                            sequence, self.capacity - left))
+        return left - length, sequence
+
+    def _keep(self, room: tuple[int, int]) -> None:
+        if room[0]:
+            insort(self.rooms, room)
+            self.free += room[0]
+
+    def _take(self, wanted: int) -> tuple[int, int]:
+        """The smallest room for ``wanted`` tokens, or the largest one."""
+        room = self.rooms.pop(min(bisect_left(self.rooms, (wanted,)), len(self.rooms) - 1))
+        self.free -= room[0]
+        return room
+
+    def _fill(self, doc_id: int, ids: bytes, start: int) -> None:
+        """Place a document's rest, whole where a room holds it, else cut over the largest ones."""
+        total = len(ids) // 4
+        while start < total:
+            room = self._take(total - start) if self.rooms else self._open()
+            length = min(room[0], total - start)
+            self._keep(self._put(room, doc_id, ids, start))
+            start += length
+
+    def add(self, doc_id: int, ids: bytes) -> None:
+        start, total = 0, len(ids) // 4
+        while total - start >= self.capacity:
+            self._put(self._open(), doc_id, ids, start)
+            start += self.capacity
+        rest = total - start
+        if not rest:
+            return
+        # beyond two sequences of free room, documents are cut to use it up
+        if self.free >= 2 * self.capacity or (self.rooms and self.rooms[-1][0] >= rest):
+            self._fill(doc_id, ids, start)
+            return
+        count = self.capacity // rest
+        same = self.classes[count]
+        same.append((doc_id, ids, start))
+        if len(same) == count:
+            room = self._open()
+            for document in self.classes.pop(count):
+                room = self._put(room, *document)
+            self._keep(room)
+
+    def finish(self) -> None:
+        """Place the documents of unfinished classes, long ones first."""
+        for count in sorted(self.classes):
+            for document in self.classes[count]:
+                self._fill(*document)
+        self.classes.clear()
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Pack all documents (doc_id, text) into sequences; one row per piece, with the columns of PIECES.
 
     Every id of a document lies in exactly one piece, and ``sequence_id`` and ``offset`` say where.
-    Pieces whose class is not full when a task ends share sequences, of which one at most stays short.
-    Null and empty texts are the end mark alone. Repeated rows are packed as often as they occur; other
-    columns are ignored. ``tokenizer_path`` must be readable on the executors.
+    Documents longer than a sequence are cut at its capacity, and few others are cut. Each task leaves
+    less than three sequences of padding. Null and empty texts are the end mark alone. Repeated rows are
+    packed as often as they occur; other columns are ignored. ``tokenizer_path`` must be readable on the
+    executors.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = text_encoder(tokenizer_path), END_OF_TEXT.to_bytes(4, "little")
-        next_id = TaskContext.get().partitionId() << 40
-        waiting: dict[int, list[tuple]] = {}
-        packed: list[tuple] = []
-
-        def close(pieces: list[tuple]) -> None:
-            nonlocal next_id
-            offset = 0
-            for piece in pieces:
-                packed.append((*piece, next_id, offset))
-                offset += piece[2]
-            next_id += 1
-
-        def flush() -> pa.RecordBatch:
-            columns = list(zip(*packed, strict=True))
-            packed.clear()
+        packer = Packer(capacity, TaskContext.get().partitionId() << 40)
+
+        def take() -> pa.RecordBatch:
+            columns = list(zip(*packer.pieces, strict=True)) or [()] * 7
+            packer.pieces = []
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [c.split()[0] for c in PIECES.split(", ")])
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "") + end
-                start, total = 0, len(ids) // 4
-                for length, share in cut_lengths(total, capacity):
-                    same = waiting.setdefault(share, [])
-                    same.append((doc_id, start, length, zlib.crc32(ids[4 * start: 4 * (start + length)]), total))
-                    start += length
-                    if len(same) * share == capacity:
-                        close(waiting.pop(share))
-            if packed:
-                yield flush()
-        # what no class could fill, larger shares first: they follow on each other without gaps
-        rest, filled = [], 0
-        for share in sorted(waiting, reverse=True):
-            for piece in waiting[share]:
-                rest.append(piece)
-                filled += share
-                if filled == capacity:
-                    close(rest)
-                    rest, filled = [], 0
-        if rest:
-            close(rest)
-        if packed:
-            yield flush()
+                packer.add(doc_id, encode(text.as_py() or "") + end)
+            yield take()
+        packer.finish()
+        yield take()
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
 

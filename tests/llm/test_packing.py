@@ -1,11 +1,12 @@
 import os
+import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from panelkit.llm.packing import CAPACITY, END_OF_TEXT, TOKENIZER_FILE, cut_lengths, pack_documents, text_encoder
+from panelkit.llm.packing import CAPACITY, END_OF_TEXT, TOKENIZER_FILE, Packer, pack_documents, text_encoder
 
 
 def test_pieces_hold_every_token_once(spark, docs, texts):
@@ -33,7 +34,7 @@ def test_pieces_hold_every_token_once(spark, docs, texts):
             at += p.length
         assert at <= CAPACITY
         padding += CAPACITY - at
-    assert padding < 3 * CAPACITY + 8 * len(by_doc)
+    assert padding < 2 * 3 * CAPACITY  # two tasks
 
 
 def test_ids_equal_the_tokenizer_files():
@@ -45,10 +46,19 @@ def test_ids_equal_the_tokenizer_files():
         assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-def test_cuts():
-    for n in range(1, 3 * CAPACITY):
-        cut = cut_lengths(n)
-        assert sum(length for length, _ in cut) == n and all(0 < length <= share for length, share in cut)
+def test_padding_is_bounded_and_few_documents_are_cut():
+    rng = random.Random(3)
+    for lengths in ([rng.randrange(1, 3 * CAPACITY) for _ in range(4000)], [int(rng.lognormvariate(5, 1.2)) + 1 for _ in range(9000)],
+                    [CAPACITY // 2 + 1] * 999, [CAPACITY] * 5, [1] * 5000, [1500, 1500, 600, 1], []):
+        packer = Packer(CAPACITY, 0)
+        for i, n in enumerate(lengths):
+            packer.add(i, bytes(4 * n))
+        packer.finish()
+        assert sum(p[2] for p in packer.pieces) == sum(lengths)
+        assert packer.next_id * CAPACITY - sum(lengths) < 3 * CAPACITY
+        pieces = Counter(p[0] for p in packer.pieces)
+        if len(set(lengths)) > 9:
+            assert sum(pieces[i] > -(-n // CAPACITY) for i, n in enumerate(lengths)) < 0.2 * len(lengths)
 
 
 def test_empty_table(spark):
