@@ -2,7 +2,8 @@
 
 Each chunk of documents gets a suffix array over its words, in which the suffixes of the benchmark
 are found by binary search. Only words that the benchmark has can match, so all other suffixes are
-left out beforehand.
+left out beforehand. What is found is extended to the longest match, with its place in the document
+and in the item.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.columns import with_text_columns
 from panelkit.llm.words import NOT_ALPHANUMERIC, WordHasher, lookup, text_chunks
+from panelkit.sources.locations import stored
 from panelkit.sources.tables import read_table
 
 WINDOW_WORDS = 10
 # UTF-8 bytes of benchmark texts sent to the executors at a time; a larger benchmark takes several passes.
 BLOCK_BYTES = 16 << 20
 
-FOUND = "n_words long, spans array<struct<start: long, length: long>>, items array<long>"
-SPAN = pa.struct([("start", pa.int64()), ("length", pa.int64())])
+LISTS = {"spans": "array<struct<start: long, length: long>>", "items": "array<long>",
+         "matches": "array<struct<start: long, length: long, item: long, item_start: long>>"}
+FOUND = ", ".join(["n_words long", *(f"{name} {kind}" for name, kind in LISTS.items())])
 
 
 class Prefixes:
@@ -49,12 +52,37 @@ class Prefixes:
                 self.doubled[d] = self._pair(d // 2, d // 2)
         return self.doubled[half] if half == depth else self._pair(half, depth - half)
 
+    def order(self) -> np.ndarray:
+        """The place of each suffix in the suffix array; no suffix may be the beginning of another."""
+        depth = 2
+        while self.ranks(depth).max() + 1 < len(self.doubled[1]):
+            depth *= 2
+        return self.ranks(depth)
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many words the suffixes at ``a`` and ``b`` have in common, once ``order`` has been called."""
+        length = np.zeros(len(a), np.int64)
+        for depth in sorted(self.doubled, reverse=True)[1:]:  # at the greatest depth all differ
+            ranks = self.doubled[depth]
+            length += depth * (ranks[a + length] == ranks[b + length])
+        return length
+
+
+def _runs(starts: np.ndarray, width: int, bounds: np.ndarray, size: int) -> np.ndarray:
+    """Places of the words in windows at ``starts``, with a -1 after every run; runs end at ``bounds``."""
+    covered = np.zeros(size + 1, np.int64)
+    covered[starts] += 1
+    covered[starts + width] -= 1
+    places = np.flatnonzero(np.cumsum(covered[:-1]) > 0)
+    ends = np.flatnonzero((np.diff(places) > 1) | np.isin(places[1:], bounds)) + 1
+    return np.insert(places, np.append(ends, len(places)), -1)
+
 
 class BenchmarkBlock:
     """Benchmark items as word hashes, ready to be looked for in chunks of documents."""
 
     def __init__(self, item_ids: list[int | None], texts: list[str | None], window: int):
-        self.item_ids = np.array([-1 if i is None else i for i in item_ids], np.int64)
+        self.item_ids = pa.array(item_ids, pa.int64())
         hasher = WordHasher(NOT_ALPHANUMERIC)
         words, sizes = [np.zeros(0, np.uint64)], []
         for _, _, data, offsets in text_chunks(pa.array(texts, pa.large_string())):
@@ -64,15 +92,45 @@ class BenchmarkBlock:
         words, sizes = np.concatenate(words), np.concatenate(sizes) if sizes else np.zeros(0, np.int64)
         self.vocabulary, self.words = np.unique(words, return_inverse=True)
         ends = np.cumsum(sizes)
+        self.starts = ends - sizes
         self.item_of_word = np.repeat(np.arange(len(sizes)), sizes)
         # the length of the window that starts at each word; 0 where none fits
         left = np.repeat(ends, sizes) - np.arange(len(words))
         width = np.minimum(np.repeat(sizes, sizes), window)
         self.widths = np.where(left >= width, width, 0)
 
-    def matches(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each window length: the length, and every place of a window with an item that has it."""
-        ids = lookup(self.vocabulary, hashes)
+    def longest(self, ids: np.ndarray, bounds: np.ndarray, hits: np.ndarray, tests: np.ndarray, width: int) -> np.ndarray:
+        """Rows of (place, length, place in the benchmark): the longest match from each place in ``hits``.
+
+        ``tests`` are the benchmark's places with the same windows. Left out are matches that only
+        continue the one a word earlier. Of equally long ones, any one is given.
+        """
+        here, there = _runs(hits, width, bounds, len(ids)), _runs(tests, width, self.starts, len(self.words))
+        words = np.concatenate([np.where(here < 0, -1, ids[here]), np.where(there < 0, -1, self.words[there])])
+        marks = np.flatnonzero(words < 0)
+        words[marks] = len(self.vocabulary) + np.arange(len(marks))  # each run ends with a word of its own
+        prefixes = Prefixes(words)
+        order = prefixes.order()
+        suffixes = np.argsort(order)
+        # the nearest suffixes of the benchmark on both sides in the suffix array share the most words
+        test = np.concatenate([np.zeros(len(here), bool), there >= 0])[suffixes]
+        place, n = np.arange(len(words)), len(words)
+        before = np.maximum.accumulate(np.where(test, place, -1))
+        after = np.minimum.accumulate(np.where(test, place, n)[::-1])[::-1]
+        own = np.flatnonzero(np.isin(here, hits))
+        best, at = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
+        for near in (before[order[own]], after[order[own]]):
+            known = np.flatnonzero((near >= 0) & (near < n))
+            other = suffixes[near[known]]
+            length = prefixes.common(own[known], other)
+            longer = length > best[known]
+            best[known[longer]], at[known[longer]] = length[longer], there[other[longer] - len(here)]
+        new = np.ones(len(hits), bool)
+        new[1:] = (np.diff(hits) > 1) | (np.diff(best) != -1)
+        return np.stack([hits, best, at])[:, new]
+
+    def matches(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each window length: the length, every place of a window with an item that has it, and the longest matches."""
         if not len(self.words) or not (ids >= 0).any():
             return
         # words up to the next one that the benchmark lacks or to the end of the text
@@ -92,29 +150,39 @@ class BenchmarkBlock:
             here, tests = ranks[np.searchsorted(used, places)], np.flatnonzero(self.widths == width)
             order = np.argsort(here, kind="stable")  # the suffix array
             low, high = (np.searchsorted(here[order], ranks[len(used) + tests], side) for side in ("left", "right"))
-            item, low, high = np.unique(np.stack([self.item_of_word[tests], low, high])[:, high > low], axis=1)
+            tests, low, high = tests[high > low], low[high > low], high[high > low]
+            if not len(tests):
+                continue
+            item, low, high = np.unique(np.stack([self.item_of_word[tests], low, high]), axis=1)
             counts = high - low
             at = np.arange(counts.sum()) + np.repeat(low - (np.cumsum(counts) - counts), counts)
-            yield int(width), places[order[at]], np.repeat(item, counts)
+            found = places[order[at]]
+            yield int(width), found, np.repeat(item, counts), self.longest(ids, bounds, np.unique(found), tests, int(width))
 
     def search(self, texts: pa.Array) -> list:
         """The FOUND values of a column of texts."""
         hasher = WordHasher(NOT_ALPHANUMERIC)
-        n_words, spans, items = [], [], []
+        n_words, spans, items, matches = [], [], [], []
         for first, end, data, offsets in text_chunks(texts):
             hashes, bounds = hasher(data, offsets)
             n_words.append(np.diff(bounds))
             change = np.zeros(len(hashes) + 1, np.int64)
-            pairs = [np.zeros((2, 0), np.int64)]
-            for width, places, found in self.matches(hashes, bounds):
+            pairs, longest = [np.zeros((2, 0), np.int64)], [np.zeros((3, 0), np.int64)]
+            for width, places, found, extended in self.matches(lookup(self.vocabulary, hashes), bounds):
+                longest.append(extended)
                 unique = np.unique(places)
                 change[unique] += 1
                 change[unique + width] -= 1
                 pairs.append(np.unique(np.stack([np.searchsorted(bounds, places, "right") - 1, found]), axis=1))
             spans.append(self._spans(np.cumsum(change)[:-1] > 0, bounds))
             text, item = np.unique(np.concatenate(pairs, axis=1), axis=1)
-            items.append(_lists(np.searchsorted(text, np.arange(end - first + 1)), pa.array(self.item_ids[item])))
-        return [pa.array(np.concatenate(n_words)), pa.concat_arrays(spans), pa.concat_arrays(items)]
+            items.append(_lists(np.searchsorted(text, np.arange(end - first + 1)), self.item_ids.take(pa.array(item))))
+            place, length, test = np.unique(np.concatenate(longest, axis=1), axis=1)
+            item = self.item_of_word[test]
+            matches.append(_lists(np.searchsorted(place, bounds), pa.StructArray.from_arrays(
+                [pa.array(place - bounds[np.searchsorted(bounds, place, "right") - 1]), pa.array(length),
+                 self.item_ids.take(pa.array(item)), pa.array(test - self.starts[item])], ["start", "length", "item", "item_start"])))
+        return [pa.array(np.concatenate(n_words)), *map(pa.concat_arrays, (spans, items, matches))]
 
     @staticmethod
     def _spans(hit: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -127,7 +195,7 @@ class BenchmarkBlock:
         starts, ends = np.flatnonzero(hit & ~before), np.flatnonzero(hit & ~after) + 1
         at = np.searchsorted(starts, bounds)
         own = bounds[np.searchsorted(bounds, starts, "right") - 1]
-        return _lists(at, pa.StructArray.from_arrays([pa.array(starts - own), pa.array(ends - starts)], fields=list(SPAN)))
+        return _lists(at, pa.StructArray.from_arrays([pa.array(starts - own), pa.array(ends - starts)], ["start", "length"]))
 
 
 def _lists(offsets: np.ndarray, values: pa.Array) -> pa.Array:
@@ -152,28 +220,33 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     """Add to every row what its text shares with the items of ``benchmark``.
 
     A passage is ``window`` consecutive words of an item, or all words of a shorter item. Adds n_words,
-    spans (start and length of the runs of words in any passage, for each block of the benchmark; passages
-    of different items that touch are one run),
-    items (ids of the items, sorted), n_hit (words in any passage) and contaminated. Null and empty
-    texts, and items without words, share nothing. Several rows with one item id are one item.
+    spans (start and length of the runs of words in any passage, for each block of the benchmark),
+    items (ids of the items, sorted), matches (the longest passages, each with its start and length in words,
+    an item that has it and its start there), n_hit (words in any passage) and contaminated. Null and empty
+    texts, and items without words, share nothing. Several rows with one item id, or without one, are one
+    item. Columns of ``docs`` with these names are replaced.
+
+    The result is stored between blocks, so that one block at a time is in memory.
     """
-    found, spans, items = docs, [], []
+    found, earlier = docs, []
     for k, block in enumerate(benchmark_blocks(benchmark, window)):
         def make(block: BenchmarkBlock = block) -> Callable[[pa.Array], list]:
             return block.search
 
         if k:
-            found = found.withColumnsRenamed({"spans": f"_spans{k}", "items": f"_items{k}"})
-            spans.append(f"_spans{k}")
-            items.append(f"_items{k}")
+            names = {name: f"_{name}{k}" for name in LISTS}
+            found = stored(found.withColumnsRenamed(names), "benchmark-block")
+            earlier.append(names)
         found = with_text_columns(found, FOUND, make, text)
+    every = {name: F.concat(name, *[names[name] for names in earlier]) for name in LISTS}
     merged = F.aggregate(
         "spans", F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
         lambda s, x: F.struct((s["n"] + F.greatest(F.lit(0), x["start"] + x["length"] - F.greatest(s["end"], x["start"]))).alias("n"),
                               F.greatest(s["end"], x["start"] + x["length"]).alias("end")))["n"]
-    found = (found.withColumns({"spans": F.sort_array(F.concat("spans", *spans)),
-                                "items": F.array_sort(F.array_distinct(F.concat("items", *items)))})
-             .withColumn("n_hit", merged).withColumn("contaminated", F.col("n_hit") > 0).drop(*spans, *items))
+    found = (found.withColumns({"spans": F.sort_array(every["spans"]), "matches": F.sort_array(every["matches"]),
+                                "items": F.array_sort(F.array_distinct(every["items"]))})
+             .withColumn("n_hit", merged).withColumn("contaminated", F.col("n_hit") > 0)
+             .drop(*[name for names in earlier for name in names.values()]))
     return found if keep_text else found.drop(text)
 
 

@@ -20,6 +20,29 @@ def search(text, items, window=10):
     return len(words), len(hit), sorted(found)
 
 
+def longest_matches(text, items, window=10):
+    """Start and length of the longest passage from every place that has one, unless it began a word earlier."""
+    words, found = words_of(text), set()
+    by_width = {}
+    for _, item in items:
+        own = words_of(item)
+        by_width.setdefault(min(window, len(own)), []).append(own)
+    for width, group in by_width.items():
+        before = 0
+        for i in range(len(words) if width else 0):
+            best = 0
+            for own in group:
+                for j in range(len(own)):
+                    n = 0
+                    while i + n < len(words) and j + n < len(own) and words[i + n] == own[j + n]:
+                        n += 1
+                    best = max(best, n if n >= width else 0)
+            if best and best != before - 1:
+                found.add((i, best))
+            before = best
+    return found
+
+
 def items_of(texts):
     long = [t for t in texts if t and len(t) > 300]
     return [(1, " ".join(long[0].split()[5:30])), (2, " ".join(long[3].split()[10:20])), (3, " ".join(long[3].split()[12:40])),
@@ -37,6 +60,27 @@ def test_passages_equal_a_plain_search(spark, docs, texts, monkeypatch):
         assert all(r.contaminated == (r.n_hit > 0) and r.source == "src" for r in found)
 
 
+def test_longest_matches_and_their_places(spark, docs, texts):
+    items = items_of(texts)[:-1]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_benchmark_passages(docs.where("doc_id < 40 or n_chars < 300"), benchmark).collect()
+    assert sum(len(r.matches) for r in found) > 20
+    for r in found:
+        words = words_of(r.text)
+        assert {(m.start, m.length) for m in r.matches} == longest_matches(r.text, items)
+        for m in r.matches:
+            passage = words[m.start:m.start + m.length]
+            assert any(words_of(t)[m.item_start:m.item_start + m.length] == passage for i, t in items if i == m.item)
+
+
+def test_items_without_an_id_and_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "one two", "kept", "old"), (None, "three", "kept", "old")], "doc_id long, text string, lang string, items string")
+    benchmark = spark.createDataFrame([(None, "two"), (None, "one"), (4, "one two")], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.find_benchmark_passages(docs, benchmark).collect()}
+    assert (found[1]["items"], found[1].n_hit, found[1].lang) == ([4, None], 2, "kept")
+    assert (found[None]["items"], found[None].contaminated) == ([], False)
+
+
 def test_empty_tables(spark, docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert {r.n_hit for r in decontamination.find_benchmark_passages(docs, none).collect()} == {0}
