@@ -1,7 +1,7 @@
 """Learn to tell good texts from bad ones and score a corpus.
 
-Random indexing gives each frequent word a vector: the sum of sparse random vectors of the words
-around it. A text is the mean of its words' vectors, and a small two-layer network scores it. The
+Random indexing gives every word a sparse random vector, made from its hash. Frequent words add the
+vectors of the words around them. A text is the mean of all its words' vectors, and a small two-layer network scores it. The
 network's probabilities are calibrated by a temperature on rows that its training left out.
 """
 
@@ -20,7 +20,10 @@ from panelkit.sources.tables import read_table
 
 # Labelled rows used for fitting at most; scoring always covers every row.
 SAMPLE_ROWS = 20_000
+# Words that learn from their neighbours; all others keep their random vectors.
 VOCABULARY = 2000
+# Tokens whose vectors are held in memory at a time.
+BLOCK_TOKENS = 1 << 15
 DIMENSIONS = 128
 CONTEXT = 2
 HIDDEN = 32
@@ -70,14 +73,6 @@ def _index_vectors(tokens: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def _frequencies(tokens: np.ndarray, bounds: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Share of each vocabulary token in each text."""
-    found = lookup(vocabulary, tokens)
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[found >= 0]
-    counts = np.bincount(text * len(vocabulary) + found[found >= 0], minlength=(len(bounds) - 1) * len(vocabulary))
-    return (counts.reshape(len(bounds) - 1, -1) / np.maximum(np.diff(bounds), 1)[:, None]).astype(np.float32)
-
-
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     read = TokenReader()
     for batch in batches:
@@ -111,12 +106,26 @@ class QualityModel:
         self.temperature, self.prior = 1.0, 0.5
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """The vector of each text."""
+        """The mean vector of each text's tokens; zeros for a text without any."""
         read, pooled = TokenReader(), [np.zeros((0, DIMENSIONS), np.float32)]
         for _, _, data, offsets in text_chunks(texts):
-            pooled.append(_frequencies(*read(data, offsets), self.vocabulary) @ self.vectors)
+            tokens, bounds = read(data, offsets)
+            sizes = np.diff(bounds)
+            text, sums = np.repeat(np.arange(len(sizes)), sizes), np.zeros((len(sizes), DIMENSIONS), np.float32)
+            for at in range(0, len(tokens), BLOCK_TOKENS):
+                own, place = np.unique(tokens[at: at + BLOCK_TOKENS], return_inverse=True)
+                rows = text[at: at + BLOCK_TOKENS]
+                firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+                sums[rows[firsts]] += np.add.reduceat(self.token_vectors(own)[place], firsts)
+            pooled.append(sums / np.maximum(sizes, 1)[:, None].astype(np.float32))
         return np.concatenate(pooled)
 
+    def token_vectors(self, tokens: np.ndarray) -> np.ndarray:
+        """Learned vectors of the vocabulary, and the random ones of all other tokens."""
+        vectors, found = _index_vectors(tokens), lookup(self.vocabulary, tokens)
+        vectors[found >= 0] = self.vectors[found[found >= 0]]
+        return vectors
+
     def _logits(self, x: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
         return np.maximum(x @ w1 + b1, 0) @ w2 + b2

@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from panelkit.llm import quality_classifier, quality_rules
 
@@ -45,6 +46,15 @@ def test_classifier_tells_good_from_bad_on_unseen_rows(spark):
     assert np.mean([(r.score >= 0.5) == r.y for r in found]) > 0.97
 
 
+def test_every_word_counts_in_a_texts_vector(monkeypatch):
+    learned = quality_classifier.QualityModel(np.zeros(0, np.uint64), np.zeros((0, quality_classifier.DIMENSIONS), np.float32))
+    texts = pa.array(["seldom seen", None, "seen seldom", "", "seldom heard", "seldom seen " * 50])
+    found = learned.pool(texts)
+    assert np.abs(found[0] - found[4]).max() > 0.1 and not found[[1, 3]].any()
+    monkeypatch.setattr(quality_classifier, "BLOCK_TOKENS", 7)
+    assert np.allclose(learned.pool(texts), found, atol=1e-5)
+
+
 def test_classifier_without_usable_labels_scores_evenly(spark, docs):
     none = spark.createDataFrame([(None, 1), (3, None)], "doc_id long, quality int")
     model = quality_classifier.fit_quality(docs, none)
