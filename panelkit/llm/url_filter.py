@@ -2,6 +2,7 @@
 
 Each rule is filed under the rarest of the literal tokens that any URL it fits must contain. The
 tokens of a URL then fetch the few rules that may fit, and only those run their regular expressions.
+Rules without such a token are tried on every URL.
 """
 
 from __future__ import annotations
@@ -69,6 +70,8 @@ def split_url(url: str | None) -> tuple[str, str]:
 
 def token_counts(urls: DataFrame, tokens: set[str], url: str = "url") -> dict[str, int]:
     """In how many URLs each of the rules' tokens occurs; the answer is no longer than the rules."""
+    if not tokens:
+        return {}
     found = F.explode(F.array_intersect(F.split(F.lower(url), "[^a-z0-9]+"), F.array(*[F.lit(t) for t in sorted(tokens)])))
     return {r["token"]: r["count"] for r in urls.select(found.alias("token")).groupBy("token").count().collect()}
 
@@ -82,14 +85,14 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", defaul
     seen = token_counts(pages, {t for r in rules for t in r.tokens}, url)
     filed: dict[str, list[tuple[int, UrlRule]]] = defaultdict(list)
     for i, r in enumerate(rules):
-        filed[min(r.tokens, key=lambda t: (seen.get(t, 0), t))].append((i, r))
+        filed[min(r.tokens, key=lambda t: (seen.get(t, 0), t), default="")].append((i, r))
 
     def make() -> Callable[[pa.Array], list]:
         ready = {t: [(-r.weight, i, re.compile(r.pattern, re.S), r) for i, r in found] for t, found in filed.items()}
 
         def judge(address: str | None) -> tuple[str, str, str | None, str]:
             host, path = split_url(address)
-            near = [c for t in set(TOKEN.findall(f"{host}{path}".lower())) if t in ready for c in ready[t]]
+            near = [c for t in {"", *TOKEN.findall(f"{host}{path}".lower())} if t in ready for c in ready[t]]
             best = next((r for _, _, pattern, r in sorted(near, key=lambda c: c[:2]) if pattern.match(host + path)), None)
             return host, path, best and best.name, best.verdict if best else default
 

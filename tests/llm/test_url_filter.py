@@ -1,4 +1,7 @@
-from panelkit.llm.url_filter import SITE_RULES, SPAM_RULES, filter_urls
+import random
+import re
+
+from panelkit.llm.url_filter import SITE_RULES, SPAM_RULES, UrlRule, filter_urls, site_rule, split_url, word_rule
 
 # Made-up addresses.
 CASES = {
@@ -20,3 +23,24 @@ def test_verdicts(spark):
     found = filter_urls(pages, SITE_RULES + SPAM_RULES).collect()
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in found} == CASES
     assert filter_urls(pages.limit(0), SITE_RULES).count() == 0
+
+
+def test_verdicts_equal_trying_every_rule(spark):
+    rng = random.Random(2)
+    names = ["a", "bet", "win", "news", "shop", "x1"]  # made up, as are the addresses
+    def host():
+        return ".".join(rng.choice(names) + rng.choice(["", "-" + rng.choice(names)]) for _ in range(rng.randrange(1, 4)))
+    urls = [f"http://{host()}/{'/'.join(rng.choices(names, k=rng.randrange(3)))}" for _ in range(600)]
+    rules = [site_rule(rng.choice(["allow", "block"]), f"{host()}/{rng.choice(['', *names])}") for _ in range(150)]
+    rules += [word_rule("block", "bet", "win"), word_rule("block", "shop"), UrlRule("block", r".*//", (), 0, "empty part"),
+              UrlRule("block", r"[^/]*/$", (), 1, "front page")]
+    expected = {}
+    for url in urls:
+        address = "".join(split_url(url))
+        fitting = [(-r.weight, i) for i, r in enumerate(rules) if re.compile(r.pattern, re.S).match(address)]
+        best = rules[min(fitting)[1]] if fitting else None
+        expected[url] = (best.name, best.verdict) if best else (None, "allow")
+    found = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert {r.url: (r.rule, r.verdict) for r in found} == expected
+    assert len({v for v in expected.values()}) > 10
+    assert filter_urls(spark.createDataFrame([(urls[0],)], "url string"), rules[-1:]).count() == 1
