@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 def ar1_fit_wide(
     df: DataFrame,
-    entity: str,
+    entity: str | list[str],
     order: str,
     metrics: list[str],
     train: Column | None = None,
@@ -31,11 +31,12 @@ def ar1_fit_wide(
     """One row per entity: ``{prefix}n_obs`` and per metric ``{prefix}{m}__phi``,
     ``__c``, ``__status`` and ``__last`` (last training value).
 
-    ``train`` marks the rows to fit on; it must select a prefix of each series
+    ``entity`` is one key column or several. ``train`` marks the rows to fit on; it must select a prefix of each series
     in ``order`` (as a holdout of the last points does). ``extra_aggs`` are
     further per-entity aggregates computed in the same pass and kept.
     """
-    w = Window.partitionBy(entity).orderBy(order)
+    keys = [entity] if isinstance(entity, str) else list(entity)
+    w = Window.partitionBy(*keys).orderBy(order)
     t = train if train is not None else F.lit(True)
     staged = df.withColumn("__train", t).withColumns({f"__x_{m}": F.lag(m).over(w) for m in metrics})
     aggs = [F.count(F.when(F.col("__train"), 1)).alias(f"{prefix}n_obs")]
@@ -53,9 +54,9 @@ def ar1_fit_wide(
             F.max(F.when(F.col("__train"), F.struct(F.col(order), F.col(m)))).alias(f"__{m}_last"),
         ]
     extra_aggs = list(extra_aggs or [])
-    fitted = staged.groupBy(entity).agg(*aggs, *extra_aggs)
-    cols = [F.col(entity), F.col(f"{prefix}n_obs")]
-    cols += [F.col(fitted.columns[len(aggs) + 1 + i]) for i in range(len(extra_aggs))]
+    fitted = staged.groupBy(*keys).agg(*aggs, *extra_aggs)
+    cols = [*map(F.col, keys), F.col(f"{prefix}n_obs")]
+    cols += [F.col(fitted.columns[len(aggs) + len(keys) + i]) for i in range(len(extra_aggs))]
     for m in metrics:
         pairs, xmin, xmax = F.col(f"__{m}_pairs"), F.col(f"__{m}_xmin"), F.col(f"__{m}_xmax")
         last = F.col(f"__{m}_last").getField(m)

@@ -1,18 +1,18 @@
-"""How careers go on: past players who began alike, and a test of the ten-season projection."""
+"""How careers go on: past players who began alike, and how far the ten-season projection can be trusted."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.forecast import ar1_fit_wide, forecast_path
-from panelkit.operators.medians import exact_medians
+from panelkit.operators.medians import exact_medians, exact_percentile
 from panelkit.operators.neighbours import nearest_neighbours
 from panelkit.operators.windows import first_n_periods
 from panelkit.plans.clustering import _profiles
 from panelkit.plans.dashboard import COMPARISON_SQL
 from panelkit.plans.panel import load_panel
-from panelkit.plans.profiles import AR1_FITS_SQL_BODY, EARLY_PROFILE_SQL, HORIZON, _panel_cte, zeroed
+from panelkit.plans.profiles import AR1_FITS_SQL_BODY, EARLY_PROFILE_SQL, HORIZON, LATEST_SEASON, _panel_cte, zeroed
 from panelkit.schema import PROFILE_METRICS
 from panelkit.sources.locations import stored
 
@@ -61,6 +61,39 @@ def career_projection_backtest(panel: DataFrame, metrics=PROFILE_METRICS) -> Dat
             .join(players, "metric").select("metric", "players", "projected_error", "early_error"))
 
 
+def projection_ranges(panel: DataFrame, period: str = LATEST_SEASON, metrics=PROFILE_METRICS,
+                      percents: tuple[int, int] = (10, 90)) -> DataFrame:
+    """Every active player's projected ten-season means, each with the range that past misses give it.
+
+    A player with n seasons is projected from these n. The same is done for all players with ten known seasons,
+    cut off after n; the ``percents`` percentiles of what their real means were above the projection, added to
+    the active player's, are ``low`` and ``high`` (null without such players).
+    """
+    career = Window.partitionBy("player_id")
+    now = F.max(F.when(F.col("season") == period, F.col("tenure"))).over(career)
+    rows = zeroed(panel, metrics).withColumn("past", F.max("tenure").over(career) >= HORIZON).withColumn("now", now)
+    cuts = F.when(F.col("past"), F.sequence(F.lit(EARLY), F.lit(HORIZON - 1))).when(F.col("now") >= EARLY, F.array(F.col("now").cast("int")))
+    rows = rows.filter(F.col("tenure") <= HORIZON).withColumn("seasons", F.explode(cuts))
+    known = F.col("tenure") <= F.col("seasons")
+    sums = [F.sum(F.when(which, F.col(m))).alias(f"{name}_{m}")
+            for m in metrics for name, which in (("known", known), ("all", F.lit(True)))]
+    fits = ar1_fit_wide(rows, ["player_id", "seasons"], "tenure", metrics, train=known,
+                        extra_aggs=[F.max("past").alias("past"), *sums])
+    found = []
+    for m in metrics:
+        path = forecast_path(F.col(f"{m}__c"), F.col(f"{m}__phi"), F.col(f"{m}__last"), F.lit(HORIZON) - F.col("seasons"))
+        projected = (F.col(f"known_{m}") + F.aggregate(path, F.lit(0.0), lambda a, v: a + v)) / HORIZON
+        found.append(F.struct(F.lit(m).alias("metric"), projected.alias("projected"), (F.col(f"all_{m}") / HORIZON).alias("actual")))
+    estimates = stored(fits.select("player_id", F.col("seasons").cast("long").alias("seasons"), "past", F.inline(F.array(*found))),
+                       "projections")
+    misses = estimates.filter("past").select("metric", "seasons", (F.col("actual") - F.col("projected")).alias("miss"))
+    out = estimates.filter("NOT past")
+    for name, percent in zip(("low", "high"), percents):
+        out = out.join(exact_percentile(misses, ["metric", "seasons"], "miss", percent, f"{name}_miss"), ["metric", "seasons"], "left")
+    return out.select("player_id", "metric", "seasons", "projected", (F.col("projected") + F.col("low_miss")).alias("low"),
+                      (F.col("projected") + F.col("high_miss")).alias("high"))
+
+
 def run_career_comparables(spark: SparkSession, root: str) -> DataFrame:
     _, early, horizon = _profiles(spark, root)
     return career_comparables(early, horizon)
@@ -70,6 +103,10 @@ def run_career_projection_backtest(spark: SparkSession, root: str) -> DataFrame:
     return career_projection_backtest(load_panel(spark, root))
 
 
+def run_projection_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return projection_ranges(load_panel(spark, root))
+
+
 # --- DuckDB statements used by the tests --------------------------------------
 
 CAREER_COMPARABLES_SQL = f"""WITH {COMPARISON_SQL},
@@ -107,3 +144,37 @@ errors AS (
 SELECT metric, count(*) AS players, median(projected_error) AS projected_error, median(early_error) AS early_error
 FROM errors GROUP BY 1
 """
+
+# A cut-off career is a series of its own, so its key is the player with the number of seasons.
+PROJECTION_RANGES_SQL = f"""
+WITH {_panel_cte()},
+reach AS (SELECT player_id, max(tenure) >= 10 AS past, max(tenure) FILTER (season = '{LATEST_SEASON}') AS now FROM panel GROUP BY 1),
+series AS (
+  SELECT {{'id': player_id, 'n': n}} AS player_id, past, tenure, metric, coalesce(value, 0) AS y
+  FROM (SELECT p.*, past, n FROM panel p JOIN reach USING (player_id), generate_series(5, 9) t(n) WHERE tenure <= 10 AND (past OR now = n))
+  UNPIVOT INCLUDE NULLS (value FOR metric IN ({", ".join(PROFILE_METRICS)}))
+),
+known AS (SELECT * FROM series WHERE tenure <= player_id.n),
+{AR1_FITS_SQL_BODY.format(src="known")},
+forecasts AS (
+  SELECT player_id, metric, sum(CASE WHEN phi = 1 THEN last + c * h
+    ELSE pow(phi, h) * last + c * (1 - pow(phi, h)) / (1 - phi) END) AS total
+  FROM fits, generate_series(1, 5) t(h) WHERE h <= 10 - n_obs GROUP BY 1, 2
+),
+estimates AS (
+  SELECT player_id.id AS player_id, metric, player_id.n AS seasons, past,
+    (sum(y) FILTER (tenure <= player_id.n) + any_value(total)) / 10 AS projected, avg(y) AS actual
+  FROM series JOIN forecasts USING (player_id, metric) GROUP BY ALL
+),
+misses AS (
+  SELECT metric, seasons, actual - projected AS miss, count(*) OVER (PARTITION BY metric, seasons) AS n,
+    row_number() OVER (PARTITION BY metric, seasons ORDER BY actual - projected) AS place
+  FROM estimates WHERE past
+),
+ranges AS (
+  SELECT metric, seasons, min(miss) FILTER (place * 10 >= n) AS low, min(miss) FILTER (place * 10 >= n * 9) AS high
+  FROM misses GROUP BY 1, 2
+)
+SELECT player_id, metric, seasons, projected, projected + low AS low, projected + high AS high
+FROM estimates LEFT JOIN ranges USING (metric, seasons) WHERE NOT past
+"""

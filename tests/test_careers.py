@@ -4,7 +4,7 @@ from table_checks import assert_matches_sql
 from pyspark.sql import functions as F
 
 from panelkit.operators import neighbours
-from panelkit.operators.medians import exact_medians
+from panelkit.operators.medians import exact_medians, exact_percentile
 from panelkit.operators.neighbours import nearest_neighbours
 from panelkit.plans import careers
 from panelkit.plans.panel import load_panel
@@ -18,6 +18,18 @@ def test_projection_errors_match_sql(spark, medium):
     assert_matches_sql(careers.run_career_projection_backtest(spark, medium), careers.CAREER_PROJECTION_BACKTEST_SQL, medium, ["metric"])
 
 
+def test_projection_ranges_match_sql(spark, medium):
+    assert_matches_sql(careers.run_projection_ranges(spark, medium), careers.PROJECTION_RANGES_SQL, medium, ["player_id", "metric"])
+
+
+def test_projections_without_past_players_have_no_range(spark, small):
+    panel = load_panel(spark, small)
+    young = panel.join(panel.filter("tenure >= 10").select("player_id").distinct(), "player_id", "left_anti")
+    found = careers.projection_ranges(young, metrics=["per"]).collect()
+    assert found and all(r.low is None and r.high is None and r.projected is not None for r in found)
+    assert careers.projection_ranges(panel.limit(0), metrics=["per"]).count() == 0
+
+
 def test_later_seasons_do_not_change_a_projection(spark, small):
     panel = load_panel(spark, small).filter("player_id % 3 = 0").cache()
     metrics = ["per", "ws"]
@@ -72,3 +84,12 @@ def test_medians_are_exact(spark):
     rows = [(g, float(v)) for g, found in values.items() for v in found] + [("one", None), ("none", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     assert {r.g: r.median for r in exact_medians(df, ["g"], "v").collect()} == {g: float(np.median(v)) for g, v in values.items()}
+
+
+def test_percentiles_are_exact(spark):
+    rng = np.random.default_rng(6)
+    values = {"many": rng.normal(size=50_003), "ties": rng.integers(0, 30, 999), "ten": range(10), "eleven": range(11), "one": [3.0], None: [2.0, 5.0]}
+    df = spark.createDataFrame([(g, float(v)) for g, found in values.items() for v in found] + [("none", None)], "g string, v double").repartition(5)
+    for percent in (0, 10, 90, 100):
+        expected = {g: float(sorted(found)[max(-(-len(found) * percent // 100), 1) - 1]) for g, found in values.items()}
+        assert {r.g: r.v for r in exact_percentile(df, ["g"], "v", percent, "v").collect()} == expected
