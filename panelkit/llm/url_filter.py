@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,17 +38,19 @@ class UrlRule:
 
 
 def site_rule(verdict: str, site: str) -> UrlRule:
-    """A rule for a host with all its subdomains and a path prefix, such as ``example.net/en/``."""
+    """A rule for a host with all its subdomains and a path prefix, such as ``example.net/en/``; without a slash, for the whole host."""
     host, slash, path = site.partition("/")
+    host, end = host.lower(), "" if slash else "(?:/|$)"
     # the path's last token may be the beginning of a longer one in a URL
     whole = TOKEN.findall(path.lower() if path.endswith("/") else path.lower().rpartition("/")[0])
-    return UrlRule(verdict, rf"(?:[^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", (*TOKEN.findall(host), *whole),
+    return UrlRule(verdict, rf"(?:[^/]*\.)?{re.escape(host)}{re.escape(slash + path)}{end}", (*TOKEN.findall(host), *whole),
                    len(site), site)
 
 
 def word_rule(verdict: str, *words: str) -> UrlRule:
     """A rule for hosts with a label that starts with these words, joined by hyphens."""
-    return UrlRule(verdict, rf"(?:[^/]*\.)?{'-'.join(words)}(?:[-.][^/]*)?(?:/.*)?$", words, 0)
+    return UrlRule(verdict, rf"(?:[^/]*\.)?{re.escape('-'.join(words).lower())}(?:[-.][^/]*)?(?:/.*)?$",
+                   tuple(TOKEN.findall("-".join(words).lower())), 0)
 
 
 SITE_RULES = [site_rule("block", "net/"), site_rule("allow", "example.net/en/"),
@@ -58,6 +61,20 @@ SPAM_RULES = [word_rule("block", *name.split("-")) for name in [
     "casino-win", "free-bets", "cheap-pills", "spam-farm", "ads-track", "adult-x", "casino", "porn", "xxx", "viagra", "payday-loans"]]
 
 
+def rules_from_table(table: DataFrame, most: int = 100_000) -> list[UrlRule]:
+    """Rules from rows of (verdict, kind, value), such as ``block, site, example.com/de/`` or ``block, words, free-bets``.
+
+    Of two verdicts on one value, allow comes first. Rows with a null or empty cell or of another kind are no rules;
+    repeated ones count once, and other columns are ignored. The rules travel with every task, so a table of more than
+    ``most`` of them is an error.
+    """
+    found = (table.where("verdict <> '' AND kind IN ('site', 'words') AND value <> ''").select("kind", "value", "verdict")
+             .distinct().orderBy("kind", "value", "verdict").limit(most + 1).collect())
+    if len(found) > most:
+        raise ValueError(f"more than {most} URL rules")
+    return [site_rule(r.verdict, r.value) if r.kind == "site" else word_rule(r.verdict, *r.value.split("-")) for r in found]
+
+
 def split_url(url: str | None) -> tuple[str, str]:
     """Host (A-Z in lower case) and path; both are empty without ``://``."""
     _, found, rest = (url or "").partition("://")
@@ -72,8 +89,11 @@ def token_counts(urls: DataFrame, tokens: set[str], url: str = "url") -> dict[st
     """In how many URLs each of the rules' tokens occurs; the answer is no longer than the rules."""
     if not tokens:
         return {}
-    found = F.explode(F.array_intersect(F.split(F.lower(url), "[^a-z0-9]+"), F.array(*[F.lit(t) for t in sorted(tokens)])))
-    return {r["token"]: r["count"] for r in urls.select(found.alias("token")).groupBy("token").count().collect()}
+    wanted = urls.sparkSession.createDataFrame(pa.table({"token": sorted(tokens)}))
+    words = urls.select(F.explode(F.array_distinct(F.split(F.lower(url), "[^a-z0-9]+"))).alias("token"))
+    # as long as the list of rules
+    found = words.join(F.broadcast(wanted), "token", "left_semi").groupBy("token").count()
+    return {r["token"]: r["count"] for r in found.collect()}
 
 
 def filter_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", default: str = "allow") -> DataFrame:
@@ -88,12 +108,13 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", defaul
         filed[min(r.tokens, key=lambda t: (seen.get(t, 0), t), default="")].append((i, r))
 
     def make() -> Callable[[pa.Array], list]:
-        ready = {t: [(-r.weight, i, re.compile(r.pattern, re.S), r) for i, r in found] for t, found in filed.items()}
+        compiled = cache(lambda pattern: re.compile(pattern, re.S))  # only rules that a URL fetches are compiled
 
         def judge(address: str | None) -> tuple[str, str, str | None, str]:
             host, path = split_url(address)
-            near = [c for t in {"", *TOKEN.findall(f"{host}{path}".lower())} if t in ready for c in ready[t]]
-            best = next((r for _, _, pattern, r in sorted(near, key=lambda c: c[:2]) if pattern.match(host + path)), None)
+            near = [c for t in {"", *TOKEN.findall(f"{host}{path}".lower())} for c in filed.get(t, ())]
+            near.sort(key=lambda c: (-c[1].weight, c[0]))
+            best = next((r for _, r in near if compiled(r.pattern).match(host + path)), None)
             return host, path, best and best.name, best.verdict if best else default
 
         def judge_all(urls: pa.Array) -> list:

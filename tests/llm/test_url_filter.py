@@ -1,7 +1,11 @@
 import random
 import re
 
-from panelkit.llm.url_filter import SITE_RULES, SPAM_RULES, UrlRule, filter_urls, site_rule, split_url, word_rule
+import pytest
+
+from panelkit.llm.url_filter import (
+    SITE_RULES, SPAM_RULES, UrlRule, filter_urls, rules_from_table, site_rule, split_url, word_rule,
+)
 
 # Made-up addresses.
 CASES = {
@@ -44,3 +48,33 @@ def test_verdicts_equal_trying_every_rule(spark):
     assert {r.url: (r.rule, r.verdict) for r in found} == expected
     assert len({v for v in expected.values()}) > 10
     assert filter_urls(spark.createDataFrame([(urls[0],)], "url string"), rules[-1:]).count() == 1
+
+
+def test_rules_from_a_table_judge_as_those_in_code(spark):
+    rows = [(r.verdict, "site", r.name, 1) for r in SITE_RULES] + [("block", "words", "-".join(r.tokens), 2) for r in SPAM_RULES]
+    rows += [rows[0], (None, "site", "org/", 3), ("block", None, "org/", 3), ("block", "site", None, 3), ("block", "site", "", 3),
+             ("block", "other", "org/", 3)]
+    table = spark.createDataFrame(rows, "verdict string, kind string, value string, weight int").repartition(3)
+    rules = rules_from_table(table)
+    assert len(rules) == len(SITE_RULES) + len(SPAM_RULES)
+    pages = spark.createDataFrame([(u,) for u in CASES], "url string")
+    assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(pages, rules).collect()} == CASES
+    assert rules_from_table(table.limit(0)) == []
+    with pytest.raises(ValueError):
+        rules_from_table(table, most=5)
+
+
+def test_allow_comes_first_for_one_site(spark):
+    table = spark.createDataFrame([("block", "site", "a.example/"), ("allow", "site", "a.example/")], "verdict string, kind string, value string")
+    found = filter_urls(spark.createDataFrame([("http://a.example/x",)], "url string"), rules_from_table(table), default="block")
+    assert found.first().verdict == "allow"
+
+
+def test_tables_may_name_hosts_in_any_form(spark):
+    # made-up hosts
+    rows = [("block", "site", "Shop.Example"), ("block", "words", "Big.Sale"), ("block", "words", "(")]
+    rules = rules_from_table(spark.createDataFrame(rows, "verdict string, kind string, value string"))
+    expected = {"http://shop.example": "block", "http://a.shop.example/x": "block", "http://shop.examples/": "allow",
+                "http://big.sale/": "block", "http://bigxsale/": "allow"}
+    pages = spark.createDataFrame([(u,) for u in expected], "url string")
+    assert {r.url: r.verdict for r in filter_urls(pages, rules).collect()} == expected
