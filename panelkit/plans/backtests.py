@@ -75,7 +75,9 @@ def forest_backtest(features: DataFrame, folds=FOLDS, feature_cols=DEFAULT_FEATU
     out = scores[0]
     for s in scores[1:]:
         out = out.unionByName(s)
-    return spark.createDataFrame(out.collect(), out.schema)
+    rows = out.collect()  # one for each fold
+    assembled.unpersist()
+    return spark.createDataFrame(rows, out.schema)
 
 
 def cohort_folds(panel: DataFrame, period: str = LATEST_SEASON, folds=FOLDS) -> DataFrame:
