@@ -22,6 +22,10 @@ def test_projection_ranges_match_sql(spark, medium):
     assert_matches_sql(careers.run_projection_ranges(spark, medium), careers.PROJECTION_RANGES_SQL, medium, ["player_id", "metric"])
 
 
+def test_projection_ranges_of_odd_rows_match_sql(spark, odd):
+    assert_matches_sql(careers.run_projection_ranges(spark, odd), careers.PROJECTION_RANGES_SQL, odd, ["player_id", "metric"])
+
+
 def test_projections_without_past_players_have_no_range(spark, small):
     panel = load_panel(spark, small)
     young = panel.join(panel.filter("tenure >= 10").select("player_id").distinct(), "player_id", "left_anti")

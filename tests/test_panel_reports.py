@@ -107,6 +107,13 @@ def test_forest_predictions_stay_in_target_range(spark):
     assert all(r.rmsle >= 0 and r.rows == 39 for r in scores.collect())
 
 
+def test_forest_learns_from_earlier_seasons_alone(spark):
+    # Steady ratings v, then 4 * v + 3: a forest that has seen only the steady seasons predicts v and misses by ln 4.
+    panel = _toy_panel(spark, {i: [v] * 4 + [4 * v + 3] for i in range(1, 40) for v in [(8.0, 12.0, 20.0)[i % 3]]})
+    scores = {r.fold: r.rmsle for r in bt.forest_backtest(bt.forest_features(panel), trees=5).collect()}
+    assert scores == pytest.approx({3: 0.0, 4: 0.0, 5: 1.3862943611}, abs=1e-6)
+
+
 def test_cohort_reads_only_the_columns_it_needs(spark, small):
     plan = pr.run_active_cohort(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "ts_pct" not in plan and "vorp" not in plan
