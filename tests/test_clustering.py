@@ -3,7 +3,7 @@ import pytest
 from table_checks import assert_matches_sql, duck, frames_match
 from pyspark.sql import functions as F
 
-from panelkit.operators.kmeans import assign_clusters, fit_grouped_kmeans
+from panelkit.operators.kmeans import _boxes, _cluster_sums, _labels, _split, assign_clusters, fit_grouped_kmeans
 from panelkit.operators.knee import knee_points
 from panelkit.operators.silhouette import silhouette_by_group
 from panelkit.plans import clustering, dashboard
@@ -141,6 +141,20 @@ def test_both_ways_of_training_give_the_same_models(spark):
             assert inside.errors[m] == pytest.approx(passes.errors[m]) and (inside.sizes[m] == passes.sizes[m]).all()
 
 
+def test_boxes_spare_most_comparisons_and_lose_no_point():
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(20_000, 4)) * [500, 5, 5, 1])
+    boxes = _boxes(x[np.argsort(x[:, 0])])
+    for k in (2, 10):
+        centroids = x[:k]
+        owners, rows, _ = _labels(boxes, centroids)
+        assert len(rows) < len(x) / 5 and (owners >= 0).any()
+        near = ((x[:, None] - centroids) ** 2).sum(axis=2).argmin(axis=1)
+        sums = _cluster_sums(boxes, centroids)
+        for i in range(k):
+            assert sums[i].tolist() == _split(x[near == i]).sum(axis=0).tolist()
+
+
 def test_fixed_starts_can_be_reproduced(profiles):
     early = profiles[0]
     found = {(r.pos, r.k, r.cluster): r for r in clustering.kmeans_fixed_start(early.repartition(7)).collect()}
