@@ -165,3 +165,14 @@ def test_profiles_from_pages(spark):
     ann, bo = rows["Ann Lée"], rows["Bo"]
     assert (ann.pos, ann.per, ann.hof, ann.mvp_count, ann.roy_count, ann.smoy_count, ann.total_awards) == ("SG", 12.0, 1, 4, 2, 0, 6)
     assert (bo.per, bo.hof, bo.total_awards) == (10.0, 0, 0)
+
+
+def test_rows_are_passed_on_before_a_batch_of_pages_ends(spark, monkeypatch):
+    # made-up pages of 500 table rows each
+    page = "<table>" + "<tr><td>1</td></tr>" * 500 + "</table>"
+    pages = spark.createDataFrame([(i, page) for i in range(20)], "page_id long, html string")
+    runs = []
+    monkeypatch.setattr(type(pages), "mapInPandas", lambda self, run, schema: runs.append(run))
+    extract_cells(pages)
+    sizes = [len(part) for part in runs[0](iter([pages.toPandas()]))]
+    assert sum(sizes) == 10_000 and max(sizes) <= 2_500
