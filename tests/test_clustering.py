@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.kmeans import _boxes, _cluster_sums, _labels, _split, assign_clusters, fit_grouped_kmeans
 from panelkit.operators.knee import knee_points
-from panelkit.operators.silhouette import silhouette_by_group
+from panelkit.operators.silhouette import _distances, silhouette_by_group
 from panelkit.plans import clustering, dashboard
 from panelkit.plans.clustering import _profiles
 
@@ -252,3 +252,10 @@ def test_silhouette_of_a_null_group(spark):
     pts = spark.createDataFrame([(None, i, x, lab) for i, (x, lab) in enumerate([(0.0, 0), (2.0, 0), (10.0, 1), (12.0, 1)])],
                                 "g string, key long, x double, label long")
     assert silhouette_by_group(pts, "g", "key", ["x"], "label").first().silhouette == pytest.approx(0.797980, abs=1e-6)
+
+
+def test_distances_of_near_points_keep_their_digits():
+    a = np.array([[1e6, 3.0], [1e6, 4.0], [-1e6, 0.0]])
+    b = np.array([[1e6, 3.0], [1e6 + 1e-3, 3.0], [0.0, 0.0]])
+    expected = np.sqrt(((a[:, None] - b) ** 2).sum(axis=2))
+    assert _distances(a, b) == pytest.approx(expected, rel=1e-12, abs=0)
