@@ -68,6 +68,22 @@ def test_a_stop_between_commits_loses_and_doubles_nothing(spark, small, monkeypa
         upsert_daily(spark, lines, path, stop_after_day=days[-1])
 
 
+def test_many_days_are_committed_in_few_writes(spark, small, monkeypatch):
+    lines = read_table(spark, small, "stat_lines").filter("player_id % 10 = 3").cache()
+    days = sorted(r[0] for r in lines.select(F.to_date("fetched_at")).distinct().collect())
+    path, commit, made = run_dir(spark, "test-store-writes"), PanelStore._commit, []
+
+    def counting(self, *args, **kwargs):
+        made.append(args)
+        commit(self, *args, **kwargs)
+
+    monkeypatch.setattr(PanelStore, "_commit", counting)
+    upsert_daily(spark, lines, path)
+    assert len(days) > 40 and len(made) <= 33  # the last one is the whole table's
+    commits = PanelStore(spark, path).commits()
+    assert [c["label"] for c in commits[:-1]] == [f"through={day}" for day in days]
+
+
 def test_panel_stream_and_restart(spark, small):
     src = _split_copy(spark, read_table(spark, small, "stat_lines"), "stat_lines", 4)
     out = run_dir(spark, "test-panel-stream")
