@@ -259,3 +259,27 @@ def test_distances_of_near_points_keep_their_digits():
     b = np.array([[1e6, 3.0], [1e6 + 1e-3, 3.0], [0.0, 0.0]])
     expected = np.sqrt(((a[:, None] - b) ** 2).sum(axis=2))
     assert _distances(a, b) == pytest.approx(expected, rel=1e-12, abs=0)
+
+
+def _counted(df, rows):
+    """``df``, which adds to ``rows`` how many rows are computed."""
+    def count(batches):
+        for pdf in batches:
+            rows.add(len(pdf))
+            yield pdf
+
+    return df.mapInPandas(count, df.schema)
+
+
+@pytest.mark.parametrize("cluster", [lambda p: clustering.grouped_kmeans(p, k=2, restarts=2), lambda p: clustering.kmeans_fixed_start(p, ks=[2])])
+def test_profiles_are_computed_once_for_clustering(spark, profiles, cluster):
+    early, _ = profiles
+    rows = spark.sparkContext.accumulator(0)
+    assert cluster(_counted(early, rows)).collect() and rows.value == early.count()
+
+
+def test_the_panel_is_computed_once_for_all_profiles(spark, small, monkeypatch):
+    panel, rows = clustering.load_panel(spark, small), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(clustering, "load_panel", lambda *_: _counted(panel, rows))
+    _, early, horizon = _profiles(spark, small)
+    assert early.count() and horizon.count() and rows.value == panel.count()
