@@ -3,7 +3,7 @@ import pytest
 from table_checks import assert_matches_sql, duck, frames_match
 from pyspark.sql import functions as F
 
-from panelkit.operators.kmeans import _boxes, _cluster_sums, _labels, _split, assign_clusters, fit_grouped_kmeans
+from panelkit.operators.kmeans import _boxes, _cluster_sums, _labels, _owners, _split, assign_clusters, fit_grouped_kmeans
 from panelkit.operators.knee import knee_points
 from panelkit.operators.silhouette import _distances, silhouette_by_group
 from panelkit.plans import clustering, dashboard
@@ -283,3 +283,9 @@ def test_the_panel_is_computed_once_for_all_profiles(spark, small, monkeypatch):
     monkeypatch.setattr(clustering, "load_panel", lambda *_: _counted(panel, rows))
     _, early, horizon = _profiles(spark, small)
     assert early.count() and horizon.count() and rows.value == panel.count()
+
+
+def test_far_centroid_leaves_no_other_comparison_open():
+    points = np.array([[0.0, 1.0], [90.0, 2.0], [2e10, 0.0]])
+    centroids = np.array([[1.0, 1.0], [100.0, 1.0], [2.1e10, 0.0]])
+    assert _owners(points, None, centroids).tolist() == [0, 1, 2]
