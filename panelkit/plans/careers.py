@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.operators.forecast import ar1_fit_wide, forecast_path
+from panelkit.operators.forecast import ar1_fit_wide, ar1_fits, forecast_path, series_steps
 from panelkit.operators.medians import exact_medians, exact_percentile
 from panelkit.operators.neighbours import nearest_neighbours
 from panelkit.operators.windows import first_n_periods
@@ -73,19 +73,17 @@ def projection_ranges(panel: DataFrame, period: str = LATEST_SEASON, metrics=PRO
     now = F.max(F.when(F.col("season") == period, F.col("tenure"))).over(career)
     rows = zeroed(panel, metrics).withColumn("past", F.max("tenure").over(career) >= HORIZON).withColumn("now", now)
     cuts = F.when(F.col("past"), F.sequence(F.lit(EARLY), F.lit(HORIZON - 1))).when(F.col("now") >= EARLY, F.array(F.col("now").cast("int")))
-    rows = rows.filter(F.col("tenure") <= HORIZON).withColumn("seasons", F.explode(cuts))
+    rows = rows.filter(F.col("tenure") <= HORIZON).select("player_id", "tenure", "past", cuts.alias("cuts"), *metrics).filter("cuts IS NOT NULL")
+    # a season becomes up to a hundred rows, so partitions that were merged for their small size would become large
+    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "player_id")
+    steps = series_steps(rows, "player_id", "tenure", metrics).withColumn("seasons", F.explode("cuts"))
     known = F.col("tenure") <= F.col("seasons")
-    sums = [F.sum(F.when(which, F.col(m))).alias(f"{name}_{m}")
-            for m in metrics for name, which in (("known", known), ("all", F.lit(True)))]
-    fits = ar1_fit_wide(rows, ["player_id", "seasons"], "tenure", metrics, train=known,
-                        extra_aggs=[F.max("past").alias("past"), *sums])
-    found = []
-    for m in metrics:
-        path = forecast_path(F.col(f"{m}__c"), F.col(f"{m}__phi"), F.col(f"{m}__last"), F.lit(HORIZON) - F.col("seasons"))
-        projected = (F.col(f"known_{m}") + F.aggregate(path, F.lit(0.0), lambda a, v: a + v)) / HORIZON
-        found.append(F.struct(F.lit(m).alias("metric"), projected.alias("projected"), (F.col(f"all_{m}") / HORIZON).alias("actual")))
-    estimates = stored(fits.select("player_id", F.col("seasons").cast("long").alias("seasons"), "past", F.inline(F.array(*found))),
-                       "projections")
+    fits = ar1_fits(steps, ["player_id", "past", "seasons", "metric"], "tenure", train=known,
+                    extra_aggs=[F.sum(F.when(known, F.col("y"))).alias("known"), F.sum("y").alias("all")])
+    path = forecast_path(F.col("c"), F.col("phi"), F.col("last"), F.lit(HORIZON) - F.col("seasons"))
+    projected = (F.col("known") + F.aggregate(path, F.lit(0.0), lambda a, v: a + v)) / HORIZON
+    estimates = stored(fits.select("player_id", F.col("seasons").cast("long").alias("seasons"), "past", "metric",
+                                   projected.alias("projected"), (F.col("all") / HORIZON).alias("actual")), "projections")
     misses = estimates.filter("past").select("metric", "seasons", (F.col("actual") - F.col("projected")).alias("miss"))
     out = estimates.filter("NOT past")
     for name, percent in zip(("low", "high"), percents):

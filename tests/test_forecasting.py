@@ -2,7 +2,7 @@ import pytest
 from table_checks import assert_matches_sql
 from pyspark.sql import functions as F
 
-from panelkit.operators.forecast import ar1_fit_wide, fits_long, forecast_path
+from panelkit.operators.forecast import ar1_fit_wide, ar1_fits, fits_long, forecast_path, series_steps
 from panelkit.plans import forecasting as fc
 from panelkit.plans.panel import load_panel
 
@@ -82,3 +82,13 @@ def test_no_forecast_steps_for_full_series(spark):
                      "player_id", ["per"])
     p = fits.select(forecast_path(F.col("c"), F.col("phi"), F.col("last"), 10 - F.col("n_obs")).alias("p")).first().p
     assert p == []
+
+
+def test_fits_by_series_equal_those_by_entity(spark):
+    rows = _series(spark, [10, 14, 16, 17, 17.5]).union(_series(spark, [5, 5, 5, 5, 9], 2)).union(_series(spark, [7], 3)).union(
+        _series(spark, [7, 3], 4)).withColumn("ws", F.col("per") * F.col("tenure"))
+    train = F.col("tenure") <= 4
+    columns = ["player_id", "metric", "n_obs", "phi", "c", "last"]
+    wide = fits_long(ar1_fit_wide(rows, "player_id", "tenure", ["per", "ws"], train=train), "player_id", ["per", "ws"])
+    by_series = ar1_fits(series_steps(rows, "player_id", "tenure", ["per", "ws"]), ["player_id", "metric"], "tenure", train=train)
+    assert sorted(by_series.select(columns).collect()) == sorted(wide.select(columns).collect())
