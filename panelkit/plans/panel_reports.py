@@ -79,9 +79,12 @@ def clean_lines_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Groups of lines equal in every column but line_id and fetched_at."""
+    """Groups of lines equal in every column but line_id and fetched_at.
+
+    Few lines have copies, so grouping them before the shuffle would only hold every line of a file in memory.
+    """
     content = [c for c in lines.columns if c not in ("line_id", "fetched_at")]
-    groups = lines.groupBy(*content).agg(
+    groups = lines.repartition(*content).groupBy(*content).agg(
         F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("copies"),
         F.max("fetched_at").alias("last_fetched_at"))
     return groups.filter(F.col("copies") >= 2).select("first_line_id", "copies", "last_fetched_at")

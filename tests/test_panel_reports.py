@@ -37,6 +37,12 @@ def test_duplicate_lines(lines, medium):
     assert_matches_sql(pr.duplicate_lines(lines), pr.DUPLICATE_LINES_SQL, medium, ["first_line_id"])
 
 
+def test_duplicate_lines_are_grouped_after_the_shuffle(lines):
+    plan = pr.duplicate_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
+
 def test_name_variants(lines, medium):
     assert_matches_sql(pr.name_variants(lines), pr.NAME_VARIANTS_SQL, medium, ["player_id"])
 
