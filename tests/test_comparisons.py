@@ -13,7 +13,7 @@ from panelkit.sources import read_table
 
 @pytest.mark.parametrize("fn,sql,key,tol", [
     (comparisons.run_era_adjusted_panel, comparisons.ERA_ADJUSTED_PANEL_SQL, ["player_id", "season"], 2e-6),
-    (comparisons.run_career_curves, comparisons.CAREER_CURVES_SQL, ["metric", "tenure", "players", "curve"], 1e-8),
+    (comparisons.run_career_curves, comparisons.CAREER_CURVES_SQL, ["metric", "tenure", "players", "pos", "curve"], 1e-8),
     (history.run_panel_history, history.PANEL_HISTORY_SQL, ["player_id", "season", "valid_from"], 1e-9),
     (honours.run_honour_team_links, honours.HONOUR_TEAM_LINKS_SQL, ["selection_id", "slot"], 0),
 ])
