@@ -74,8 +74,6 @@ def projection_ranges(panel: DataFrame, period: str = LATEST_SEASON, metrics=PRO
     rows = zeroed(panel, metrics).withColumn("past", F.max("tenure").over(career) >= HORIZON).withColumn("now", now)
     cuts = F.when(F.col("past"), F.sequence(F.lit(EARLY), F.lit(HORIZON - 1))).when(F.col("now") >= EARLY, F.array(F.col("now").cast("int")))
     rows = rows.filter(F.col("tenure") <= HORIZON).select("player_id", "tenure", "past", cuts.alias("cuts"), *metrics).filter("cuts IS NOT NULL")
-    # a season becomes up to a hundred rows, so partitions that were merged for their small size would become large
-    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "player_id")
     steps = series_steps(rows, "player_id", "tenure", metrics).withColumn("seasons", F.explode("cuts"))
     known = F.col("tenure") <= F.col("seasons")
     fits = ar1_fits(steps, ["player_id", "past", "seasons", "metric"], "tenure", train=known,
